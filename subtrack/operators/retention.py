@@ -54,8 +54,9 @@ def merge_islands(windows: DataFrame, key: str | list[str] = "customer_id",
     w = windows
     if drop_flickers:
         w = w.where(~(F.col("end_date").isNotNull() & (F.col("end_date") <= F.col("start_date"))))
-    w = w.withColumn(
-        "_end", F.coalesce(F.greatest("start_date", "end_date"), F.lit(_OPEN_END)))
+    # greatest() skips NULLs, so an open window is mapped to the far date first.
+    w = w.withColumn("_end", F.when(F.col("end_date").isNull(), F.lit(_OPEN_END))
+                     .otherwise(F.greatest("start_date", "end_date")))
     order = Window.partitionBy(*keys).orderBy("start_date", "_end")
     prev_max = F.max("_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     w = w.withColumn("_new", F.when(prev_max.isNull() | (F.col("start_date") > prev_max), 1)

@@ -1,0 +1,22 @@
+"""Each query with reference SQL equals that SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import pytest
+
+from helpers import duck_rows, plan_function, spark_rows
+
+SQL_DIR = Path(__file__).resolve().parents[1] / "subtrack" / "plans" / "sql"
+CASES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+
+
+@pytest.mark.parametrize("name", CASES)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_query_matches_reference_sql(spark, data_dir, name, scale):
+    tables = f"{data_dir}/{scale}" if scale != "odd" else str(Path(data_dir) / "odd")
+    got = spark_rows(plan_function(name)(spark, tables))
+    want = duck_rows((SQL_DIR / f"{name}.sql").read_text(), tables)
+    assert len(got) == len(want)
+    assert got == want
