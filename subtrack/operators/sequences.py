@@ -19,7 +19,8 @@ WINBACK_GAP_DAYS = 180
 def qualified_line(lines_alias: str | None = None) -> Column:
     """A qualified product line that is not a free gift (type must be present)."""
     p = f"{lines_alias}." if lines_alias else ""
-    return (F.coalesce(F.col(f"{p}is_qualified_product"), F.lit(False))
+    # Comparisons on the bare columns reach the parquet scan as pushed filters.
+    return ((F.col(f"{p}is_qualified_product") == F.lit(True))
             & F.col(f"{p}line_item_purchase_type").isNotNull()
             & (F.col(f"{p}line_item_purchase_type") != GIFT))
 
@@ -135,7 +136,7 @@ def first_product_orders(orders: DataFrame, lines: DataFrame,
     An aggregation (min of ``(time, id)``) rather than a window, so partial
     aggregation absorbs customers with very many orders.
     """
-    fam = lines.where(F.coalesce(F.col(line_flag), F.lit(False)) & qualified_line())
+    fam = lines.where((F.col(line_flag) == F.lit(True)) & qualified_line())
     o = orders.join(fam.select("order_id"), "order_id", "left_semi")
     first = o.groupBy("customer_id").agg(F.min(F.struct("order_created_ts", "order_id"))
                                          .alias("_f"))

@@ -78,7 +78,7 @@ def order_baskets(lines: DataFrame, families: DataFrame) -> DataFrame:
     The family map is small (variants x a few flag combinations) and is
     joined where the planner finds it small enough to broadcast.
     """
-    q = (lines.where(false_if_null(F.col("is_qualified_product")))
+    q = (lines.where(F.col("is_qualified_product") == F.lit(True))
          .select("order_id", "product_variant_id", "line_item_purchase_type"))
     j = q.join(families, "product_variant_id", "left")
     fields = []

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from subtrack.operators import last_touch as L
-from subtrack.plans.orders import FLAGS_SINCE, OrderModel
+from subtrack.plans.orders import FLAGS_SINCE, OrderModel, order_transitions_build
 from subtrack.sources.store import VersionedTable, output_root
 
 ORDER_KEYS = ("customer_id", "order_id_adjusted", "is_order_pending", "order_created_ts",
@@ -19,9 +19,13 @@ CAPPED_LOOKBACK_DAYS = 30
 class TouchModel:
     """Lazy DataFrames of the last-touch chain for one table folder."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, since: str = FLAGS_SINCE):
+    def __init__(self, spark: SparkSession, tables_dir: str, since: str = FLAGS_SINCE,
+                 transitions: DataFrame | None = None):
+        """``transitions`` may be a stored order-transitions table; by default the
+        transitions are derived from the raw tables."""
         self.orders = OrderModel(spark, tables_dir, since)
         self.t = self.orders.t
+        self._transitions = transitions
 
     @cached_property
     def persons(self) -> DataFrame:
@@ -29,7 +33,8 @@ class TouchModel:
 
     @cached_property
     def conversions(self) -> DataFrame:
-        return L.eligible_conversions(self.orders.transitions)
+        source = self._transitions if self._transitions is not None else self.orders.transitions
+        return L.eligible_conversions(source)
 
     @cached_property
     def actions_long(self) -> DataFrame:
@@ -88,12 +93,22 @@ def last_touch_capped_lookback(spark: SparkSession, tables_dir: str,
     return TouchModel(spark, tables_dir).by_order(max_lookback_days)
 
 
+def _stored_model(spark: SparkSession, tables_dir: str, root: str) -> TouchModel:
+    """A touch model reading the order transitions table rebuilt under ``root``.
+
+    The last-touch tables are built from the stored transitions, so the long
+    basket and cart-edit chain runs once and later steps scan a small table.
+    """
+    transitions = order_transitions_build(spark, tables_dir, out_dir=f"{root}/transitions")
+    return TouchModel(spark, tables_dir, transitions=transitions)
+
+
 def last_touch_by_order_build(spark: SparkSession, tables_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     """Rebuild the last-touch-by-order table in full and return it."""
     root = out_dir or output_root(spark, "last_touch")
     return VersionedTable(spark, f"{root}/last_touch_by_order").rebuild(
-        TouchModel(spark, tables_dir).by_order())
+        _stored_model(spark, tables_dir, root).by_order())
 
 
 def last_touch_by_action_build(spark: SparkSession, tables_dir: str,
@@ -101,7 +116,7 @@ def last_touch_by_action_build(spark: SparkSession, tables_dir: str,
     """Rebuild the last-touch-by-product-action table in full and return it."""
     root = out_dir or output_root(spark, "last_touch")
     return VersionedTable(spark, f"{root}/last_touch_by_action").rebuild(
-        TouchModel(spark, tables_dir).by_action)
+        _stored_model(spark, tables_dir, root).by_action)
 
 
 def last_touch_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
