@@ -172,7 +172,8 @@ def collect_order_paths(targets: DataFrame, persons: DataFrame, touches: DataFra
 
     Touches of the customer's web ids after the previous order (no lower
     bound for a first order) up to the order time are collected once per
-    touch id, sorted by time then id.
+    touch id, sorted by time then id. Orders without such touches keep a row
+    with NULL paths and a count of 0.
     """
     from subtrack.operators.last_touch import range_join_touches
     cols = ("person_id", "event_occurred_ts", "event_occurred_date", "touch_id", *_STEP_FIELDS)
@@ -183,7 +184,12 @@ def collect_order_paths(targets: DataFrame, persons: DataFrame, touches: DataFra
                  F.col("order_created_ts").alias("_hi")))
     pairs = range_join_touches(w, t, "_lo", "_hi", bucket_days, cols)
     per = pairs.dropDuplicates(["order_id", "mta_order_type", "touch_id"])
-    return _collect_paths(per, ["order_id", "mta_order_type"]).drop("last_touch_date")
+    keys = ["order_id", "mta_order_type"]
+    collected = _collect_paths(per, keys).drop("last_touch_date")
+    # Every target order keeps its row; one without touches has NULL paths and count 0.
+    return (targets.select(*keys).distinct().join(collected, keys, "left")
+            .select(*keys, KEY_PATH, CHANNEL_PATH,
+                    F.coalesce("touchpoint_count", F.lit(0)).cast("int").alias("touchpoint_count")))
 
 
 def collect_open_paths(persons: DataFrame, orders: DataFrame, touches: DataFrame) -> DataFrame:
