@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RECON_KEYS = ("mta_order_type", "year", "month")
@@ -50,11 +50,11 @@ def reconcile(attributed: DataFrame, raw: DataFrame, how: str = "inner",
 def review_outcomes(recon: DataFrame) -> DataFrame:
     """Reconciliation rows with one overall status and a message line each.
 
-    The status window spans the whole reconciliation, which holds one row
-    per order type and month.
+    The overall status is a scalar subquery over the reconciliation, so no
+    window gathers the rows into one partition.
     """
-    everything = Window.partitionBy()
-    status = F.when(F.bool_or("is_discrepancy").over(everything), "warning").otherwise("ok")
+    any_gap = recon.select(F.coalesce(F.bool_or("is_discrepancy"), F.lit(False))).scalar()
+    status = F.when(any_gap, F.lit("warning")).otherwise(F.lit("ok"))
     line = F.format_string(
         "%04d-%02d  %s  markov: %s  raw: %s  diff: %s", F.col("year"), F.col("month"),
         F.col("mta_order_type"), F.format_number(F.round("markov_conversions", 0), 0),

@@ -25,14 +25,76 @@ def qualified_line(lines_alias: str | None = None) -> Column:
             & (F.col(f"{p}line_item_purchase_type") != GIFT))
 
 
+def _day(ts: str):
+    return F.to_date(F.col(ts))
+
+
+def sequence_links(df: DataFrame, key: str, ts: str, tie: str,
+                   carry: tuple[str, ...]) -> DataFrame:
+    """Position of each row in its key's (ts, tie) order and the previous row's ``carry`` values.
+
+    Adds ``seq_rank`` (1-based) and ``prev_<c>`` for each carried column. The
+    work is split by (key, day), so a key holding a large share of all rows is
+    spread over as many window partitions as it has active days: each day is
+    ranked on its own, and a per-(key, day) summary (row count and last row)
+    supplies the rank offset and the previous row across day boundaries. The
+    summary window holds one row per active day of a key, not one per row.
+    """
+    d = df.withColumn("_seq_day", _day(ts))
+    local = Window.partitionBy(key, "_seq_day").orderBy(ts, tie)
+    d = d.withColumn("_seq_local", F.row_number().over(local))
+    for c in carry:
+        d = d.withColumn(f"_seq_prev_{c}", F.lag(c).over(local))
+    last = F.max(F.struct(F.col(ts).alias("_t"), F.col(tie).alias("_i"),
+                          *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)]))
+    summary = (df.groupBy(key, _day(ts).alias("_seq_day"))
+               .agg(F.count(F.lit(1)).alias("_seq_n"), last.alias("_seq_last")))
+    days = Window.partitionBy(key).orderBy("_seq_day")
+    summary = summary.select(
+        key, "_seq_day",
+        F.coalesce(F.sum("_seq_n").over(days.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_seq_offset"),
+        F.lag("_seq_last").over(days).alias("_seq_before"))
+    out = d.join(summary, [key, "_seq_day"], "inner")
+    out = out.withColumn("seq_rank", (F.col("_seq_local") + F.col("_seq_offset")).cast("int"))
+    for i, c in enumerate(carry):
+        out = out.withColumn(f"prev_{c}", F.when(F.col("_seq_local") == 1,
+                                                 F.col(f"_seq_before._c{i}"))
+                             .otherwise(F.col(f"_seq_prev_{c}")))
+    return out.drop("_seq_day", "_seq_local", "_seq_offset", "_seq_before",
+                    *[f"_seq_prev_{c}" for c in carry])
+
+
+def running_count(df: DataFrame, key: str, ts: str, tie: str, flag: str,
+                  name: str) -> DataFrame:
+    """Number of rows with ``flag`` true up to and including each row, per key in (ts, tie) order.
+
+    Split by (key, day) like :func:`sequence_links`: a running count inside
+    each day plus the count of all earlier days of the key.
+    """
+    d = df.withColumn("_rc_day", _day(ts))
+    local = (Window.partitionBy(key, "_rc_day").orderBy(ts, tie)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    d = d.withColumn("_rc_local", F.sum(F.col(flag).cast("int")).over(local))
+    per_day = d.groupBy(key, "_rc_day").agg(F.sum(F.col(flag).cast("int")).alias("_rc_n"))
+    days = Window.partitionBy(key).orderBy("_rc_day")
+    per_day = per_day.select(key, "_rc_day", F.coalesce(
+        F.sum("_rc_n").over(days.rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_rc_before"))
+    out = d.join(per_day, [key, "_rc_day"], "inner")
+    return (out.withColumn(name, (F.col("_rc_local") + F.col("_rc_before")).cast("int"))
+            .drop("_rc_day", "_rc_local", "_rc_before"))
+
+
 def rank_orders(orders: DataFrame) -> DataFrame:
     """Rank each customer's orders in time and link each to the previous one."""
-    w = Window.partitionBy("customer_id").orderBy("order_created_ts", "order_id")
-    return orders.select(
-        "customer_id", "order_id", "order_created_ts",
-        F.row_number().over(w).cast("int").alias("order_rank"),
-        F.lag("order_id").over(w).alias("prior_order_id"),
-        F.lag("order_created_ts").over(w).alias("prior_order_created_ts"))
+    s = sequence_links(orders.select("customer_id", "order_id", "order_created_ts"),
+                       "customer_id", "order_created_ts", "order_id",
+                       ("order_id", "order_created_ts"))
+    return s.select("customer_id", "order_id", "order_created_ts",
+                    F.col("seq_rank").alias("order_rank"),
+                    F.col("prev_order_id").alias("prior_order_id"),
+                    F.col("prev_order_created_ts").alias("prior_order_created_ts"))
 
 
 def assign_actions(actions: DataFrame, ranked: DataFrame) -> DataFrame:
@@ -103,18 +165,21 @@ def winback_orders(orders: DataFrame, lines: DataFrame,
     A qualified order placed ``gap_days`` or more days after the previous
     qualified order is a winback and opens a new engagement period.
     """
-    q = qualified_orders(orders, lines)
-    w = Window.partitionBy("customer_id").orderBy("order_created_ts", "order_id")
-    days = F.datediff("order_created_date", F.lag("order_created_date").over(w))
-    out = (q.select("order_id", "customer_id", "order_created_ts",
-                    F.lag("order_id").over(w).alias("prior_qualified_order_id"),
-                    days.cast("int").alias("days_since_prior"))
-           .withColumn("is_winback", F.coalesce(F.col("days_since_prior") >= gap_days,
-                                                F.lit(False))))
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return out.withColumn(
-        "engagement_period", (F.lit(1) + F.sum(F.col("is_winback").cast("int")).over(run))
-        .cast("int"))
+    q = qualified_orders(orders, lines).select("order_id", "customer_id", "order_created_ts",
+                                               "order_created_date")
+    s = sequence_links(q, "customer_id", "order_created_ts", "order_id",
+                       ("order_id", "order_created_date"))
+    days = F.datediff("order_created_date", "prev_order_created_date")
+    out = s.select("order_id", "customer_id", "order_created_ts",
+                   F.col("prev_order_id").alias("prior_qualified_order_id"),
+                   days.cast("int").alias("days_since_prior"))
+    out = out.withColumn("is_winback", F.coalesce(F.col("days_since_prior") >= gap_days,
+                                                  F.lit(False)))
+    out = running_count(out, "customer_id", "order_created_ts", "order_id", "is_winback",
+                        "_winbacks")
+    return out.select("order_id", "customer_id", "order_created_ts", "prior_qualified_order_id",
+                      "days_since_prior", "is_winback",
+                      (F.lit(1) + F.col("_winbacks")).cast("int").alias("engagement_period"))
 
 
 def engagement_periods(winbacks: DataFrame) -> DataFrame:
