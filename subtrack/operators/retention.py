@@ -21,6 +21,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from subtrack.operators.sequences import running_count
+
 ACTIVE = "ACTIVE"
 # Stand-in for "open ended" while computing running maxima of end dates.
 _OPEN_END = _dt.date(9999, 12, 31)
@@ -57,13 +59,21 @@ def merge_islands(windows: DataFrame, key: str | list[str] = "customer_id",
     # greatest() skips NULLs, so an open window is mapped to the far date first.
     w = w.withColumn("_end", F.when(F.col("end_date").isNull(), F.lit(_OPEN_END))
                      .otherwise(F.greatest("start_date", "end_date")))
-    order = Window.partitionBy(*keys).orderBy("start_date", "_end")
-    prev_max = F.max("_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    w = w.withColumn("_new", F.when(prev_max.isNull() | (F.col("start_date") > prev_max), 1)
-                     .otherwise(0))
-    w = w.withColumn("island_number",
-                     F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))
-                     .cast("int"))
+    # The running max of earlier ends is split by start day, so a key with very
+    # many windows spreads over tasks: the max among earlier windows of the same
+    # start day, and the max over all earlier start days from a per-day summary.
+    same_day = Window.partitionBy(*keys, "start_date").orderBy("_end").rowsBetween(
+        Window.unboundedPreceding, -1)
+    w = w.withColumn("_day_prev", F.max("_end").over(same_day))
+    per_day = w.groupBy(*keys, "start_date").agg(F.max("_end").alias("_day_max"))
+    earlier = Window.partitionBy(*keys).orderBy("start_date").rowsBetween(
+        Window.unboundedPreceding, -1)
+    per_day = per_day.select(*keys, "start_date",
+                             F.max("_day_max").over(earlier).alias("_before"))
+    w = w.join(per_day, [*keys, "start_date"], "inner")
+    prev_max = F.greatest("_day_prev", "_before")
+    w = w.withColumn("_new", prev_max.isNull() | (F.col("start_date") > prev_max))
+    w = running_count(w, keys, "start_date", "_end", "_new", "island_number")
     isl = w.groupBy(*keys, "island_number").agg(
         F.min("start_date").alias("island_start"),
         F.max("_end").alias("_end"))

@@ -65,23 +65,24 @@ def sequence_links(df: DataFrame, key: str, ts: str, tie: str,
                     *[f"_seq_prev_{c}" for c in carry])
 
 
-def running_count(df: DataFrame, key: str, ts: str, tie: str, flag: str,
+def running_count(df: DataFrame, key: str | list[str], ts: str, tie: str, flag: str,
                   name: str) -> DataFrame:
     """Number of rows with ``flag`` true up to and including each row, per key in (ts, tie) order.
 
     Split by (key, day) like :func:`sequence_links`: a running count inside
     each day plus the count of all earlier days of the key.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     d = df.withColumn("_rc_day", _day(ts))
-    local = (Window.partitionBy(key, "_rc_day").orderBy(ts, tie)
+    local = (Window.partitionBy(*keys, "_rc_day").orderBy(ts, tie)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     d = d.withColumn("_rc_local", F.sum(F.col(flag).cast("int")).over(local))
-    per_day = d.groupBy(key, "_rc_day").agg(F.sum(F.col(flag).cast("int")).alias("_rc_n"))
-    days = Window.partitionBy(key).orderBy("_rc_day")
-    per_day = per_day.select(key, "_rc_day", F.coalesce(
+    per_day = d.groupBy(*keys, "_rc_day").agg(F.sum(F.col(flag).cast("int")).alias("_rc_n"))
+    days = Window.partitionBy(*keys).orderBy("_rc_day")
+    per_day = per_day.select(*keys, "_rc_day", F.coalesce(
         F.sum("_rc_n").over(days.rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_rc_before"))
-    out = d.join(per_day, [key, "_rc_day"], "inner")
+    out = d.join(per_day, [*keys, "_rc_day"], "inner")
     return (out.withColumn(name, (F.col("_rc_local") + F.col("_rc_before")).cast("int"))
             .drop("_rc_day", "_rc_local", "_rc_before"))
 
