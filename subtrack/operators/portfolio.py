@@ -16,12 +16,13 @@ per-customer aggregate rather than a ranked range join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtrack.functions.columns import (
     ACTION_TYPE, ADDED, GIFT, LINE_TYPE, MODES, PORTFOLIO_FLAGS, any_of, distinct_time_count,
     false_if_null, latest_time, ts_flag_columns)
+from subtrack.operators.sequences import running_count
 
 LINES = ("core", "companion")
 PORTFOLIO_KEYS = ("order_id", "customer_id", "order_created_ts", "is_order_pending",
@@ -52,11 +53,14 @@ def order_portfolios(ranked: DataFrame, lines: DataFrame) -> DataFrame:
     cur = {f"{ln}_{m}": false_if_null(F.col(f"{ln}_{m}")) for ln in LINES for m in MODES}
     j = j.select("order_id", "customer_id", "order_created_ts", "order_rank", "prior_order_id",
                  "prior_order_created_ts", *[c.alias(n) for n, c in cur.items()])
-    before = Window.partitionBy("customer_id").orderBy("order_rank").rowsBetween(
-        Window.unboundedPreceding, -1)
+    # Lines held before an order: a running count of orders holding the line,
+    # split by day (see sequences.running_count), minus the order itself.
     for ln in LINES:
-        held = F.bool_or(F.col(f"{ln}_otp") | F.col(f"{ln}_sub")).over(before)
-        j = j.withColumn(f"_held_{ln}", false_if_null(held))
+        j = j.withColumn(f"_has_{ln}", F.col(f"{ln}_otp") | F.col(f"{ln}_sub"))
+        j = running_count(j, "customer_id", "order_created_ts", "order_id", f"_has_{ln}",
+                          f"_n_{ln}")
+        j = j.withColumn(f"_held_{ln}",
+                         (F.col(f"_n_{ln}") - F.col(f"_has_{ln}").cast("int")) > 0)
     flags = []
     for m in MODES:
         flags.append((F.col(f"core_{m}") & ~F.col("_held_core") & F.col("_held_companion"))
