@@ -105,8 +105,8 @@ def assign_actions(actions: DataFrame, ranked: DataFrame) -> DataFrame:
     time, edits before orders at equal times and orders by id; the next order
     of an edit is the first order at or after it. An edit with no later order
     is pending: its id becomes ``-subscription_id`` and its prior columns
-    describe the customer's latest order. This is one shuffle on the customer
-    and a sort, instead of joining every edit to every order of its customer.
+    describe the customer's latest order. Nothing joins every edit to every
+    order of its customer.
     """
     acts = (actions.where(F.col("action_created_ts").isNotNull())
             .dropDuplicates(["action_id"]))
@@ -124,17 +124,33 @@ def assign_actions(actions: DataFrame, ranked: DataFrame) -> DataFrame:
                     F.lit(None).cast(o.schema["_order"].dataType).alias("_order"),
                     act_info.alias("_act"))
     o = o.withColumn("_act", F.lit(None).cast(a.schema["_act"].dataType))
-    line = o.unionByName(a)
-    # Walk the time line backwards so "next order" is a running value (linear
-    # per customer) rather than a frame that reaches to the end of the partition.
-    back = Window.partitionBy("customer_id").orderBy(
+    line = o.unionByName(a).withColumn("_day", F.to_date("_t"))
+    # Walk each (customer, day) backwards so "next order on the same day" is a
+    # running value; a per-(customer, day) summary supplies the first order of
+    # the nearest later day and the customer's latest order. Both windows are
+    # split by day or hold one row per active day, so a customer with very
+    # many edits and orders spreads over tasks.
+    back = Window.partitionBy("customer_id", "_day").orderBy(
         F.col("_t").desc(), F.col("_kind").desc(), F.col("_oid").desc())
-    nxt = F.last("_order", ignorenulls=True).over(
+    nxt_same_day = F.last("_order", ignorenulls=True).over(
         back.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    latest = F.first("_order", ignorenulls=True).over(
-        back.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    j = (line.withColumn("_next", nxt).withColumn("_latest", latest)
-         .where(F.col("_kind") == 0).select("customer_id", "_act.*", "_next", "_latest"))
+    first_of_day = F.min(F.when(F.col("_kind") == 1, F.struct("_t", "_oid", "_order")))
+    last_of_day = F.max(F.when(F.col("_kind") == 1, F.struct("_t", "_oid", "_order")))
+    summary = line.groupBy("customer_id", "_day").agg(first_of_day.alias("_first"),
+                                                      last_of_day.alias("_last"))
+    later = Window.partitionBy("customer_id").orderBy(F.col("_day").desc())
+    summary = summary.select(
+        "customer_id", "_day",
+        F.last("_first", ignorenulls=True).over(
+            later.rowsBetween(Window.unboundedPreceding, -1))["_order"].alias("_after"),
+        F.first("_last", ignorenulls=True).over(
+            later.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))["_order"]
+        .alias("_latest"))
+    acts_line = (line.withColumn("_same", nxt_same_day).where(F.col("_kind") == 0)
+                 .select("customer_id", "_day", "_act", "_same"))
+    j = (acts_line.join(summary, ["customer_id", "_day"], "inner")
+         .select("customer_id", "_act.*",
+                 F.coalesce(F.col("_same"), F.col("_after")).alias("_next"), "_latest"))
     pending = F.col("_next").isNull()
     return j.select(
         "action_id", "customer_id", "subscription_id", "product_variant_id", "action",
