@@ -121,50 +121,87 @@ def removal_effects(matrix: DataFrame) -> DataFrame:
             .groupBy(*SLICE).applyInPandas(_solve_effects, EFFECT_SCHEMA))
 
 
-def _iterate_effects(pdf: pd.DataFrame) -> pd.DataFrame:
-    return _iterate_effects_tol(pdf, 1e-12, 10_000_000)
+TOLERANCE = 1e-12
+REMOVALS_PER_TASK = 64
 
 
-def _iterate_effects_tol(pdf: pd.DataFrame, tol: float, max_steps: int) -> pd.DataFrame:
-    """Removal effects by repeating x <- Qx + r from x = 0 until no value moves more than tol.
+def _propagate(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Iterate x <- Qx + r from x = 0 for the full chain and each channel of this group.
 
-    All removals are iterated together as the rows of one matrix: row 0 is the
-    full chain, row k the chain with channel k removed (its column of Q and
-    its r set to zero, so transitions into it are lost).
+    The group holds one slice's edges and, in ``_remove``, the channels whose
+    removal it evaluates. Each chain is a column of X; removing channel k
+    zeroes its column's value at k before every step, which loses every
+    transition into k. Steps are sparse over the edge list (cost per step is
+    edges x chains), and stop once no value moves more than the tolerance.
     """
-    states, q, r = _chain(pdf)
+    states = [_START] + sorted(
+        (set(pdf["from_state"]) | set(pdf["to_state"])) - {_START, _CONVERSION, _NULL})
+    idx = {st: i for i, st in enumerate(states)}
     n = len(states)
-    mask = np.ones((n, n))
-    mask[np.arange(1, n), np.arange(1, n)] = 0.0
-    # X[k, i]: probability of converting from state i in chain k.
-    x = np.zeros((n, n))
-    rr = np.tile(r, (n, 1)) * mask
-    for _ in range(max_steps):
-        nxt = (x * mask) @ q.T + rr
-        done = np.max(np.abs(nxt - x)) <= tol
+    trans = pdf[~pdf["to_state"].isin([_CONVERSION, _NULL])]
+    src = trans["from_state"].map(idx).to_numpy()
+    dst = trans["to_state"].map(idx).to_numpy()
+    prob = trans["probability"].to_numpy()
+    r = np.zeros(n)
+    conv = pdf[pdf["to_state"] == _CONVERSION]
+    np.add.at(r, conv["from_state"].map(idx).to_numpy(), conv["probability"].to_numpy())
+    removed = sorted(set(pdf["_remove"].iloc[0]))
+    cols = [None] + removed
+    x = np.zeros((n, len(cols)))
+    block = [idx[c] for c in removed]
+    for _ in range(10_000_000):
+        masked = x.copy()
+        masked[block, np.arange(1, len(cols))] = 0.0
+        nxt = np.zeros_like(x)
+        np.add.at(nxt, src, prob[:, None] * masked[dst, :])
+        nxt += r[:, None]
+        done = np.max(np.abs(nxt - x)) <= TOLERANCE
         x = nxt
         if done:
             break
     p = x[0, 0]
     if not p > 0:
         return pd.DataFrame(columns=[f.name for f in EFFECT_SCHEMA.fields])
-    effects = np.clip(1.0 - x[1:, 0] / p, 0.0, 1.0)
-    return pd.DataFrame({**_slice_key(pdf), "unified_attribution_key": states[1:],
+    effects = np.clip(1.0 - x[0, 1:] / p, 0.0, 1.0)
+    return pd.DataFrame({**_slice_key(pdf), "unified_attribution_key": removed,
                          "removal_effect": effects})
 
 
-def removal_effects_iterative(matrix: DataFrame) -> DataFrame:
-    """Removal effects by fixed-point iteration instead of a matrix inverse."""
-    return (matrix.select(*SLICE, "from_state", "to_state", "probability")
-            .groupBy(*SLICE).applyInPandas(_iterate_effects, EFFECT_SCHEMA))
+def removal_effects_iterative(matrix: DataFrame,
+                              removals_per_task: int = REMOVALS_PER_TASK) -> DataFrame:
+    """Removal effects by fixed-point iteration, with a slice's removals spread over tasks.
+
+    A slice's channels are numbered and cut into groups of
+    ``removals_per_task``; each (slice, group) task receives the slice's edge
+    list and iterates the full chain plus its group's removals, so a slice
+    with thousands of channels is solved by many tasks, each in memory
+    proportional to edges x group size.
+    """
+    m = matrix.select(*SLICE, "from_state", "to_state", "probability")
+    channels = (m.where(F.col("from_state") != _START).select(*SLICE, F.col("from_state").alias("c"))
+                .unionByName(m.where(~F.col("to_state").isin(_CONVERSION, _NULL))
+                             .select(*SLICE, F.col("to_state").alias("c")))
+                .distinct())
+    numbered = channels.withColumn(
+        "_group", F.floor((F.dense_rank().over(Window.partitionBy(*SLICE).orderBy("c")) - 1)
+                          / removals_per_task))
+    groups = (numbered.groupBy(*SLICE, "_group").agg(F.collect_list("c").alias("_remove"))
+              .select(*[F.col(k).alias(f"_g_{k}") for k in SLICE], "_group", "_remove"))
+    # NULL-safe on the slice: a slice without a region is still a slice here.
+    work = m.join(groups, [F.col(k).eqNullSafe(F.col(f"_g_{k}")) for k in SLICE], "inner")
+    work = work.drop(*[f"_g_{k}" for k in SLICE])
+    return (work.groupBy(*SLICE, "_group").applyInPandas(_propagate, EFFECT_SCHEMA))
 
 
 def markov_credit(modelable: DataFrame, effects: DataFrame) -> DataFrame:
     """Slice conversions split over channels in proportion to their removal effects."""
-    total = modelable.groupBy(*SLICE).agg(F.sum("converted").alias("_c"))
+    total = (modelable.groupBy(*SLICE).agg(F.sum("converted").alias("_c"))
+             .select(*[F.col(k).alias(f"_t_{k}") for k in SLICE], "_c"))
     per = Window.partitionBy(*SLICE)
     e = effects.withColumn("_s", F.sum("removal_effect").over(per)).where(F.col("_s") > 0)
-    return (e.join(total, list(SLICE), "inner")
+    # NULL-safe on the slice, so slices without a region keep their credit.
+    cond = [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in SLICE]
+    return (e.join(total, cond, "inner")
             .select(*SLICE, "unified_attribution_key",
                     (F.col("_c") * F.col("removal_effect") / F.col("_s"))
                     .alias("markov_conversions")))

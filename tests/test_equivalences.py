@@ -56,3 +56,13 @@ def test_report_credits_sum_to_conversions(spark, data_dir):
         for c in ("markov_conversions", "first_touch_conversions", "last_touch_conversions",
                   "linear_touch_conversions"):
             assert abs(r[c] - r.c) < 1e-9 * max(1, r.c)
+
+
+def test_markov_credit_covers_every_slice_with_effects(spark, data_dir):
+    from subtrack.plans.attribution import AttributionModel
+    m = AttributionModel(spark, f"{data_dir}/sf0.01")
+    keys = ["order_date", "region", "mta_order_type", "unified_attribution_key"]
+    eff = spark_rows(m.effects.select(*keys))
+    credit = spark_rows(m.markov.select(*keys))
+    assert eff == credit
+    assert any(r[1] is None for r in credit)
