@@ -240,8 +240,19 @@ def island_audit(history: DataFrame, islands: DataFrame) -> DataFrame:
 def subscription_islands(history: DataFrame) -> DataFrame:
     """Islands per subscription, from its distinct ACTIVE windows."""
     w = (history.where(F.col("status") == ACTIVE)
-         .select("subscription_id", "customer_id", "start_date", "end_date").distinct())
-    return merge_islands(w, ["subscription_id", "customer_id"])
+         .select("subscription_id", "start_date", "end_date").distinct())
+    return merge_islands(w, "subscription_id")
+
+
+def subscription_regions(history: DataFrame, customers: DataFrame) -> DataFrame:
+    """Distinct (subscription, region) through the subscription's customers; no NULL regions.
+
+    A subscription id recorded under customers of two regions belongs to both.
+    """
+    regions = customers.select("customer_id", F.col("unified_region").alias("region"))
+    return (history.select("subscription_id", "customer_id").distinct()
+            .join(regions, "customer_id", "inner").where(F.col("region").isNotNull())
+            .select("subscription_id", "region").distinct())
 
 
 def daily_subscription_flows(history: DataFrame, customers: DataFrame,
@@ -256,9 +267,8 @@ def daily_subscription_flows(history: DataFrame, customers: DataFrame,
     opening balance; flickers are never active and carry no event.
     """
     d0, d1 = _date(first_day), _date(last_day)
-    regions = customers.select("customer_id", F.col("unified_region").alias("region"))
     isl = (subscription_islands(history).where(~F.col("is_flicker"))
-           .join(regions, "customer_id", "inner").where(F.col("region").isNotNull()))
+           .join(subscription_regions(history, customers), "subscription_id", "inner"))
     starts = isl.select("region", F.col("island_start").alias("day"), F.lit(1).alias("delta"))
     ends = (isl.where(F.col("island_end").isNotNull())
             .select("region", F.col("island_end").alias("day"), F.lit(-1).alias("delta")))
