@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from frames import table, ts
@@ -47,9 +48,8 @@ def test_bucketed_range_join_equals_brute_force(spark):
     for t in range(400):
         touches.append((t, rng.randint(1, 4), rng.randint(0, 500)))
 
-    def at(day):
-        return None if day is None else ts("2024-01-01 00:00:00").replace(
-            year=2024) + __import__("datetime").timedelta(hours=day * 5)
+    def at(step):
+        return None if step is None else ts("2024-01-01 00:00:00") + dt.timedelta(hours=step * 5)
 
     wdf = spark.createDataFrame([(w, p, at(lo), at(hi)) for w, p, lo, hi in windows],
                                 "w long, person_id long, lo timestamp_ntz, hi timestamp_ntz")
