@@ -294,7 +294,7 @@ def _simulate(pdf: pd.DataFrame, journeys: int, seed: int) -> pd.DataFrame:
     return pd.DataFrame({**key, "unified_attribution_key": states[1:], "effect": eff})
 
 
-def simulated_removal_effects(matrix: DataFrame, journeys: int = 200_000,
+def simulated_removal_effects(matrix: DataFrame, journeys: int = 100_000,
                               seed: int = 0) -> DataFrame:
     """Removal effects estimated from simulated journeys (results vary with the seed)."""
     def simulate(pdf: pd.DataFrame) -> pd.DataFrame:

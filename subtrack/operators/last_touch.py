@@ -141,8 +141,8 @@ def source_mix(by_action: DataFrame) -> DataFrame:
 
 def lag_quantiles(by_order: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50/p90/p99 hours from credited touch to decision, per source."""
-    lag = (F.unix_micros(F.col("max_action_timestamp").cast("timestamp"))
-           - F.unix_micros(F.col("event_occurred_ts").cast("timestamp"))) / F.lit(3.6e9)
+    # Wall-clock difference of the zone-less timestamps, independent of the session zone.
+    lag = F.timestamp_diff("MICROSECOND", "event_occurred_ts", "max_action_timestamp") / F.lit(3.6e9)
     q = F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy)
     agg = by_order.groupBy("attribution_source_sk").agg(
         F.count(F.lit(1)).cast("long").alias("conversions"), q.alias("_q"))

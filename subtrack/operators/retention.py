@@ -292,8 +292,9 @@ def daily_subscription_flows(history: DataFrame, customers: DataFrame,
 
 def period_subscription_flows(daily: DataFrame, grain: str) -> DataFrame:
     """Weekly (Monday) or monthly sums of the daily flows with period-end active."""
-    unit = {"week": "week", "month": "month"}[grain]
-    p = daily.withColumn("period_start", F.to_date(F.date_trunc(unit, "day")))
+    # Date arithmetic only, so period edges never depend on the session time zone.
+    starts = {"week": F.next_day(F.date_sub("day", 7), "Mon"), "month": F.trunc("day", "month")}
+    p = daily.withColumn("period_start", starts[grain])
     agg = p.groupBy("period_start", "region").agg(
         F.sum("acquired").cast("long").alias("acquired"),
         F.sum("churned").cast("long").alias("churned"),

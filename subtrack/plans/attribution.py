@@ -140,7 +140,7 @@ def markov_channel_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AttributionModel(spark, tables_dir).markov
 
 
-def markov_credit_simulated(spark: SparkSession, tables_dir: str, journeys: int = 200_000,
+def markov_credit_simulated(spark: SparkSession, tables_dir: str, journeys: int = 100_000,
                             seed: int = 0) -> DataFrame:
     m = AttributionModel(spark, tables_dir)
     return A.markov_credit(m.modelable, A.simulated_removal_effects(m.matrix, journeys, seed))
