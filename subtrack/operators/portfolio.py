@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from subtrack.functions.columns import (
     ACTION_TYPE, ADDED, GIFT, LINE_TYPE, MODES, PORTFOLIO_FLAGS, any_of, distinct_time_count,
     false_if_null, latest_time, ts_flag_columns)
-from subtrack.operators.sequences import running_count
+from subtrack.operators.sequences import running_counts
 
 LINES = ("core", "companion")
 PORTFOLIO_KEYS = ("order_id", "customer_id", "order_created_ts", "is_order_pending",
@@ -57,8 +57,9 @@ def order_portfolios(ranked: DataFrame, lines: DataFrame) -> DataFrame:
     # split by day (see sequences.running_count), minus the order itself.
     for ln in LINES:
         j = j.withColumn(f"_has_{ln}", F.col(f"{ln}_otp") | F.col(f"{ln}_sub"))
-        j = running_count(j, "customer_id", "order_created_ts", "order_id", f"_has_{ln}",
-                          f"_n_{ln}")
+    j = running_counts(j, "customer_id", "order_created_ts", "order_id",
+                       {f"_n_{ln}": f"_has_{ln}" for ln in LINES})
+    for ln in LINES:
         j = j.withColumn(f"_held_{ln}",
                          (F.col(f"_n_{ln}") - F.col(f"_has_{ln}").cast("int")) > 0)
     flags = []

@@ -42,13 +42,16 @@ def sequence_links(df: DataFrame, key: str, ts: str, tie: str,
     """
     d = df.withColumn("_seq_day", _day(ts))
     local = Window.partitionBy(key, "_seq_day").orderBy(ts, tie)
+    whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     d = d.withColumn("_seq_local", F.row_number().over(local))
+    d = d.withColumn("_seq_n", F.count(F.lit(1)).over(whole))
     for c in carry:
         d = d.withColumn(f"_seq_prev_{c}", F.lag(c).over(local))
-    last = F.max(F.struct(F.col(ts).alias("_t"), F.col(tie).alias("_i"),
-                          *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)]))
-    summary = (df.groupBy(key, _day(ts).alias("_seq_day"))
-               .agg(F.count(F.lit(1)).alias("_seq_n"), last.alias("_seq_last")))
+    last = F.struct(*[F.last(c).over(whole).alias(f"_c{i}") for i, c in enumerate(carry)])
+    d = d.withColumn("_seq_last", last)
+    # One summary row per (key, day), taken from the day's first row: the day's
+    # row count and its last row, so the input is not scanned or aggregated again.
+    summary = d.where(F.col("_seq_local") == 1).select(key, "_seq_day", "_seq_n", "_seq_last")
     days = Window.partitionBy(key).orderBy("_seq_day")
     summary = summary.select(
         key, "_seq_day",
@@ -61,30 +64,46 @@ def sequence_links(df: DataFrame, key: str, ts: str, tie: str,
         out = out.withColumn(f"prev_{c}", F.when(F.col("_seq_local") == 1,
                                                  F.col(f"_seq_before._c{i}"))
                              .otherwise(F.col(f"_seq_prev_{c}")))
-    return out.drop("_seq_day", "_seq_local", "_seq_offset", "_seq_before",
-                    *[f"_seq_prev_{c}" for c in carry])
+    return out.drop("_seq_day", "_seq_local", "_seq_offset", "_seq_before", "_seq_n",
+                    "_seq_last", *[f"_seq_prev_{c}" for c in carry])
 
 
-def running_count(df: DataFrame, key: str | list[str], ts: str, tie: str, flag: str,
-                  name: str) -> DataFrame:
-    """Number of rows with ``flag`` true up to and including each row, per key in (ts, tie) order.
+def running_counts(df: DataFrame, key: str | list[str], ts: str, tie: str,
+                   flags: dict[str, str]) -> DataFrame:
+    """For each ``name: flag`` pair, the number of rows with the flag true up to and
+    including each row, per key in (ts, tie) order.
 
-    Split by (key, day) like :func:`sequence_links`: a running count inside
-    each day plus the count of all earlier days of the key.
+    Split by (key, day) like :func:`sequence_links`: running counts inside each
+    day plus the counts of all earlier days of the key, all flags in one pass.
     """
     keys = [key] if isinstance(key, str) else list(key)
     d = df.withColumn("_rc_day", _day(ts))
     local = (Window.partitionBy(*keys, "_rc_day").orderBy(ts, tie)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    d = d.withColumn("_rc_local", F.sum(F.col(flag).cast("int")).over(local))
-    per_day = d.groupBy(*keys, "_rc_day").agg(F.sum(F.col(flag).cast("int")).alias("_rc_n"))
-    days = Window.partitionBy(*keys).orderBy("_rc_day")
-    per_day = per_day.select(*keys, "_rc_day", F.coalesce(
-        F.sum("_rc_n").over(days.rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_rc_before"))
+    whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    d = d.withColumn("_rc_row", F.row_number().over(Window.partitionBy(*keys, "_rc_day")
+                                                    .orderBy(ts, tie)))
+    for i, flag in enumerate(flags.values()):
+        d = d.withColumn(f"_rc_local{i}", F.sum(F.col(flag).cast("int")).over(local))
+        d = d.withColumn(f"_rc_n{i}", F.sum(F.col(flag).cast("int")).over(whole))
+    per_day = d.where(F.col("_rc_row") == 1).select(
+        *keys, "_rc_day", *[f"_rc_n{i}" for i in range(len(flags))])
+    days = Window.partitionBy(*keys).orderBy("_rc_day").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_day.select(*keys, "_rc_day", *[
+        F.coalesce(F.sum(f"_rc_n{i}").over(days), F.lit(0)).alias(f"_rc_before{i}")
+        for i in range(len(flags))])
     out = d.join(per_day, [*keys, "_rc_day"], "inner")
-    return (out.withColumn(name, (F.col("_rc_local") + F.col("_rc_before")).cast("int"))
-            .drop("_rc_day", "_rc_local", "_rc_before"))
+    for i, name in enumerate(flags):
+        out = out.withColumn(name, (F.col(f"_rc_local{i}") + F.col(f"_rc_before{i}")).cast("int"))
+    return out.drop("_rc_day", "_rc_row", *[f"_rc_local{i}" for i in range(len(flags))],
+                    *[f"_rc_n{i}" for i in range(len(flags))],
+                    *[f"_rc_before{i}" for i in range(len(flags))])
+
+
+def running_count(df: DataFrame, key: str | list[str], ts: str, tie: str, flag: str,
+                  name: str) -> DataFrame:
+    """Number of rows with ``flag`` true up to and including each row (see :func:`running_counts`)."""
+    return running_counts(df, key, ts, tie, {name: flag})
 
 
 def rank_orders(orders: DataFrame) -> DataFrame:
