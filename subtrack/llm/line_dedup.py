@@ -30,30 +30,40 @@ def _signed(value: int) -> int:
     return (value + 2 ** 63) % 2 ** 64 - 2 ** 63
 
 
-def shingles(line: Column, size: int = SHINGLE_CHARS) -> Column:
-    """Distinct character shingles of a line; a shorter line is one shingle."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(line) - size + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.substring(line, i, size)))
+def units(line: Column) -> Column:
+    """A line in two bytes a character, so that a shingle is found by its place alone.
+
+    Store the result before comparing it; within a fold it would be made for every shingle.
+    """
+    return F.encode(line, "UTF-16BE")
+
+
+def _starts(line: Column, size: int) -> Column:
+    return F.sequence(F.lit(1), F.greatest(F.length(line) - 2 * size + 1, F.lit(1)), F.lit(2))
 
 
-def similarity(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two sets of shingles."""
-    both = F.size(F.array_intersect(a, b))
-    return both / (F.size(a) + F.size(b) - both)
+def _shingle_hash(line: Column, start: Column, size: int) -> Column:
+    return F.xxhash64(F.substring(line, start, F.lit(2 * size)))
+
+
+def similarity(a: Column, b: Column, size: int = SHINGLE_CHARS) -> Column:
+    """Jaccard similarity of the character shingles of two lines in ``units``, told apart by 64-bit hashes.
+
+    A line shorter than a shingle is one shingle.
+    """
+    first, second = (F.transform(_starts(u, size), lambda at: _shingle_hash(u, at, size)) for u in (a, b))
+    return F.size(F.array_intersect(first, second)) / F.size(F.array_union(first, second))
 
 
 def signatures(lines: DataFrame, size: int = SHINGLE_CHARS) -> DataFrame:
-    """A hash for each band of the MinHash signatures of ``lines`` (name, line): (name, bands).
+    """A hash for each band of the MinHash signatures of ``lines`` (name, units): (name, bands).
 
     The signature holds, for each of a row of fixed targets, the shingle hash that
     differs from it in the lowest bits only; a set's closest element is as likely to be
-    any other, which is what a random order of all shingles would give. Shingles are
-    taken from the bytes of the line, which costs no search for character bounds.
+    any other, which is what a random order of all shingles would give.
     """
-    raw = F.col("line").cast("binary")
-    parts = lines.select("name", raw.alias("raw"), F.explode(F.sequence(
-        F.lit(1), F.greatest(F.octet_length("line") - size + 1, F.lit(1)))).alias("at"))
-    hashed = parts.select("name", F.xxhash64(F.substring("raw", F.col("at"), F.lit(size))).alias("hash"))
+    parts = lines.select("name", "units", F.explode(_starts(F.col("units"), size)).alias("at"))
+    hashed = parts.select("name", _shingle_hash(F.col("units"), F.col("at"), size).alias("hash"))
     least = hashed.groupBy("name").agg(*[
         F.min(F.col("hash").bitwiseXOR(F.lit(_signed(k * _SPREAD)))).alias(f"m{k}") for k in range(BANDS * BAND_ROWS)])
     return least.select("name", F.array(*[
@@ -61,7 +71,7 @@ def signatures(lines: DataFrame, size: int = SHINGLE_CHARS) -> DataFrame:
 
 
 def similar_lines(lines: DataFrame, size: int = SHINGLE_CHARS, least: float = SIMILARITY) -> DataFrame:
-    """Verified links (a, b) between distinct ``lines`` (name, line)."""
+    """Verified links (a, b) between distinct ``lines`` (name, units)."""
     bands = signatures(lines, size).select("name", F.posexplode("bands").alias("band", "key"), F.col("bands").alias("all"))
     bands = bands.select("name", "key", F.get("all", (F.col("band") + 1) % BANDS).alias("next"))
     order = Window.partitionBy("key").orderBy("next", "name")
@@ -70,9 +80,9 @@ def similar_lines(lines: DataFrame, size: int = SHINGLE_CHARS, least: float = SI
     pairs = stored(pairs.select(F.greatest("name", "other").alias("a"), F.least("name", "other").alias("b")).distinct(),
                    "line-pairs")
     sets = lines.join(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "name"), "name", "left_semi")
-    of = lambda side: sets.select(F.col("name").alias(side), F.col("line").alias(f"line_{side}"))
+    of = lambda side: sets.select(F.col("name").alias(side), F.col("units").alias(f"units_{side}"))
     found = pairs.join(of("a"), "a").join(of("b"), "b")
-    return found.where(similarity(shingles(F.col("line_a"), size), shingles(F.col("line_b"), size)) >= least).select("a", "b")
+    return found.where(similarity(F.col("units_a"), F.col("units_b"), size) >= least).select("a", "b")
 
 
 def deduplicated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE_CHARS,
@@ -89,7 +99,8 @@ def deduplicated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     named = lines.withColumn("name", F.when(F.trim("line") != "", F.xxhash64("line")))
     table, buckets = f"lines_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Stored by name once, so that neither the signatures nor the comparison move the lines again.
-    (named.where("name is not null").groupBy("name").agg(F.min("line").alias("line")).write
+    (named.where("name is not null").groupBy("name").agg(F.min("line").alias("line"))
+     .select("name", units(F.col("line")).alias("units")).write
      .option("compression", "zstd").bucketBy(buckets, "name").saveAsTable(table))
     groups = connected_components(similar_lines(spark.table(table), size, least)).withColumnRenamed("node", "name")
     placed = named.select("key", "line_no", "name").join(groups, "name", "left").select(

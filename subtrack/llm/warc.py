@@ -234,7 +234,7 @@ def page_archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("page_id").alias("id"), F.col("url").alias("uri"), F.col("html").alias("payload"))
     folder = shared_folder(spark, "warc")
     write_archives(with_names(pages), folder)
-    page = lambda name: F.regexp_substr(name, F.lit("-?[0-9]+")).cast("bigint")
+    page = lambda name: F.regexp_substr(name, F.lit("(?<=^urn:page:)-?[0-9]+")).cast("bigint")
     found = stored(read_archives(spark, folder).select(
         page("record").alias("page_id"), F.length("payload").cast("bigint").alias("payload_bytes"),
         F.col("digest").alias("payload_digest"), F.col("kind").alias("record_type"),
