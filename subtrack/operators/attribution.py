@@ -122,6 +122,7 @@ def removal_effects(matrix: DataFrame) -> DataFrame:
 
 
 TOLERANCE = 1e-12
+MAX_STEPS = 10_000_000
 REMOVALS_PER_TASK = 64
 
 
@@ -149,7 +150,7 @@ def _propagate(pdf: pd.DataFrame) -> pd.DataFrame:
     cols = [None] + removed
     x = np.zeros((n, len(cols)))
     block = [idx[c] for c in removed]
-    for _ in range(10_000_000):
+    for _ in range(MAX_STEPS):
         masked = x.copy()
         masked[block, np.arange(1, len(cols))] = 0.0
         nxt = np.zeros_like(x)
@@ -159,6 +160,8 @@ def _propagate(pdf: pd.DataFrame) -> pd.DataFrame:
         x = nxt
         if done:
             break
+    else:
+        raise RuntimeError(f"the chain of {_slice_key(pdf)} has not settled after {MAX_STEPS} steps")
     p = x[0, 0]
     if not p > 0:
         return pd.DataFrame(columns=[f.name for f in EFFECT_SCHEMA.fields])

@@ -59,6 +59,9 @@ def merge_islands(windows: DataFrame, key: str | list[str] = "customer_id",
     # greatest() skips NULLs, so an open window is mapped to the far date first.
     w = w.withColumn("_end", F.when(F.col("end_date").isNull(), F.lit(_OPEN_END))
                      .otherwise(F.greatest("start_date", "end_date")))
+    # Windows that agree in start and corrected end are one; as ties they would have no
+    # fixed order in the running counts below.
+    w = w.select(*keys, "start_date", "_end").distinct()
     # The running max of earlier ends is split by start day, so a key with very
     # many windows spreads over tasks: the max among earlier windows of the same
     # start day, and the max over all earlier start days from a per-day summary.
@@ -264,11 +267,13 @@ def daily_subscription_flows(history: DataFrame, customers: DataFrame,
     but not on d-1" is an island starting on d, and "active on d-1 but not on
     d" is an island ending on d. Active is a running sum of +1/-1 events over a
     per-region day spine, with everything before the first day folded into an
-    opening balance; flickers are never active and carry no event.
+    opening balance; flickers are never active and carry no event. A region whose
+    subscriptions were never active has rows of zeros.
     """
     d0, d1 = _date(first_day), _date(last_day)
+    regions = subscription_regions(history, customers)
     isl = (subscription_islands(history).where(~F.col("is_flicker"))
-           .join(subscription_regions(history, customers), "subscription_id", "inner"))
+           .join(regions, "subscription_id", "inner"))
     starts = isl.select("region", F.col("island_start").alias("day"), F.lit(1).alias("delta"))
     ends = (isl.where(F.col("island_end").isNotNull())
             .select("region", F.col("island_end").alias("day"), F.lit(-1).alias("delta")))
@@ -280,7 +285,7 @@ def daily_subscription_flows(history: DataFrame, customers: DataFrame,
         F.count_if((F.col("delta") > 0) & (F.col("day") >= d0)).cast("long").alias("acquired"),
         F.count_if((F.col("delta") < 0) & (F.col("day") >= d0)).cast("long").alias("churned"),
         F.sum("delta").cast("long").alias("delta"))
-    spine = (isl.select("region").distinct()
+    spine = (regions.select("region").distinct()
              .withColumn("day", F.explode(F.sequence(opening_day, d1))))
     full = spine.join(daily, ["region", "day"], "left").fillna(0, ["acquired", "churned", "delta"])
     run = Window.partitionBy("region").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)

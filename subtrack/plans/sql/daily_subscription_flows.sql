@@ -20,7 +20,7 @@ days AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2023-12-31', TIMESTAMP '2
                                             INTERVAL 1 DAY)) AS DATE) AS day),
 act AS (SELECT DISTINCT r.region, r.subscription_id, d.day
         FROM reg r JOIN days d ON r.s <= d.day AND d.day < r.en),
-regions AS (SELECT DISTINCT region FROM reg),
+regions AS (SELECT DISTINCT region FROM sr),
 daily AS (
   SELECT g.region, d.day,
          (SELECT count(*) FROM act x WHERE x.region = g.region AND x.day = d.day

@@ -39,6 +39,7 @@ def new_run_root(spark: SparkSession, name: str) -> str:
 
 class _FS:
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.jvm = spark._jvm
         self.conf = spark._jsc.hadoopConfiguration()
         self.root = self.jvm.org.apache.hadoop.fs.Path(path)
@@ -67,11 +68,18 @@ class _FS:
             reader.close()
 
     def create_text(self, p, text: str) -> None:
-        out = self.fs.create(p, False)
+        """Create a file that appears with its whole text or not at all; an existing one stays."""
+        draft = self.jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_draft-{uuid.uuid4().hex}")
+        out = self.fs.create(draft, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        context = self.jvm.org.apache.hadoop.fs.FileContext.getFileContext(p.toUri(), self.conf)
+        rename = getattr(self.jvm.org.apache.hadoop.fs, "Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.NONE
+        context.rename(draft, p, options)
 
 
 class VersionedTable:
@@ -85,10 +93,11 @@ class VersionedTable:
         return _FS(self.spark, self.path)
 
     def _head(self, fs: _FS) -> tuple[int, str | None]:
-        seqs = sorted(int(n) for n in fs.names(fs.path(_COMMITS)) if n.isdigit())
-        if not seqs:
-            return 0, None
-        return seqs[-1], fs.read_text(fs.path(_COMMITS, f"{seqs[-1]:020d}"))
+        seqs = sorted((int(n) for n in fs.names(fs.path(_COMMITS)) if n.isdigit()), reverse=True)
+        for seq in seqs:  # an empty commit names no version
+            if version := fs.read_text(fs.path(_COMMITS, f"{seq:020d}")):
+                return seqs[0], version
+        return (seqs[0] if seqs else 0), None
 
     def current_version(self) -> str | None:
         return self._head(self._fs())[1]

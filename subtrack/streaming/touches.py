@@ -6,8 +6,10 @@ checkpoint folder, so a stopped stream restarts where it left off without
 losing or repeating rows.
 
 State stays bounded: duplicates are dropped within a 14-day event-time
-watermark (touches later than that relative to the newest event seen are not
-expected), and the daily counts are kept per (day, source).
+watermark, which callers may widen, and the daily counts are kept per (day,
+source). A touch dated after its own delivery counts as of its delivery, so a wrong
+future date cannot move the watermark past good rows. ``late_rows`` tells how many
+rows a run left out for being older than the watermark.
 """
 
 from __future__ import annotations
@@ -24,25 +26,32 @@ COUNT_KEYS = ("event_occurred_date", "attribution_source_sk")
 
 
 def touch_stream(spark: SparkSession, source_dir: str,
-                 files_per_trigger: int | None = None) -> DataFrame:
+                 files_per_trigger: int | None = None, lateness: str = LATENESS) -> DataFrame:
     """Touch files read as a stream with the declared schema and an event-time watermark."""
     reader = spark.readStream.schema(SCHEMAS["touches"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     # Watermarks need a zoned timestamp; in a UTC session the cast keeps the instant.
     return (reader.parquet(source_dir)
-            .withColumn("_event_time", F.col("event_occurred_ts").cast("timestamp"))
-            .withWatermark("_event_time", LATENESS))
+            .withColumn("_event_time", F.least("event_occurred_ts", "received_ts").cast("timestamp"))
+            .withWatermark("_event_time", lateness))
+
+
+def late_rows(query: StreamingQuery) -> int:
+    """Rows that the batches in the query's recent progress dropped as older than the watermark."""
+    return sum(op["numRowsDroppedByWatermark"]
+               for batch in query.recentProgress for op in batch["stateOperators"])
 
 
 def ingest_touches(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                   files_per_trigger: int | None = None) -> StreamingQuery:
+                   files_per_trigger: int | None = None,
+                   lateness: str = LATENESS) -> StreamingQuery:
     """Append each distinct touch once to the touch table.
 
     The file sink records committed batches in its own log, so together with
     the checkpoint a restart neither loses nor repeats a row.
     """
-    deduped = (touch_stream(spark, source_dir, files_per_trigger)
+    deduped = (touch_stream(spark, source_dir, files_per_trigger, lateness)
                .dropDuplicatesWithinWatermark(["touch_id"]).drop("_event_time"))
     return (deduped.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint_dir)

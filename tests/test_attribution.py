@@ -96,3 +96,17 @@ def test_path_cleaning_rules(spark):
              for r in P.modelable_paths(P.clean_paths(combined)).collect()}
     assert model["Direct > A > Direct > B"] == "A > B"
     assert model["Paid Direct > Email"] == "Paid Email"
+
+
+def test_unsettled_chain_is_an_error(monkeypatch):
+    import pandas as pd
+
+    monkeypatch.setattr(A, "MAX_STEPS", 2)
+    edges = pd.DataFrame([("(start)", "A", 1.0)], columns=["from_state", "to_state", "probability"])
+    edges = pd.concat([edges.assign(from_state=A._START), pd.DataFrame(
+        [("A", "A", 0.9), ("A", A._CONVERSION, 0.1)], columns=edges.columns)], ignore_index=True)
+    for column in A.SLICE:
+        edges[column] = "x"
+    edges["_remove"] = [["A"]] * len(edges)
+    with pytest.raises(RuntimeError):
+        A._propagate(edges)

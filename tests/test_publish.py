@@ -46,3 +46,12 @@ def test_versioned_table_replaces_whole_content(spark):
     t.rebuild(_rows(spark, [(D1, "NA", "A", 1.0)]))
     t.rebuild(_rows(spark, [(D2, "EU", "B", 2.0)]))
     assert _keys(t.read()) == [(D2, "EU", "B", 2.0)]
+
+
+def test_table_survives_an_empty_commit(spark, tmp_path):
+    path = f"{tmp_path}/published"
+    VersionedTable(spark, path).rebuild(spark.range(3))
+    (tmp_path / "published" / "_commits" / f"{2:020d}").touch()  # as left by a job that stopped while committing
+    assert VersionedTable(spark, path).read().count() == 3
+    VersionedTable(spark, path).rebuild(spark.range(5))
+    assert VersionedTable(spark, path).read().count() == 5

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from frames import d, table
+from pyspark.sql import functions as F
+
 from subtrack.operators import retention as R
 
 
@@ -110,3 +112,25 @@ def test_daily_flows_against_day_by_day_check(spark):
     for day in range(1, 11):
         now, before = active(day), active(day - 1)
         assert got[day] == (len(now - before), len(before - now), len(now)), day
+
+
+def test_islands_do_not_depend_on_row_order(spark):
+    # A flicker and an inverted window of the same start end alike once corrected.
+    rows = [(c, c, "ACTIVE", d(a), d(b)) for c in range(2000) for a, b in (
+        ("2024-01-01", "2024-01-10"), ("2024-02-01", "2024-02-01"), ("2024-02-01", "2024-01-20"),
+        ("2024-02-01", "2024-02-07"))]
+    history = spark.createDataFrame(
+        rows, "customer_id long, subscription_id long, status string, start_date date, end_date date")
+    for h in (history, history.repartition(7)):
+        found = {(r.island_number, r.island_start, r.island_end, r.n) for r in R.subscriber_islands(h).groupBy(
+            "island_number", "island_start", "island_end").agg(F.count("*").alias("n")).collect()}
+        assert found == {(1, d("2024-01-01"), d("2024-01-10"), 2000), (2, d("2024-02-01"), d("2024-02-07"), 2000)}
+
+
+def test_region_without_active_days_has_rows_of_zeros(spark):
+    history = table(spark, "status_history", [
+        dict(customer_id=1, subscription_id=1, status="PAUSED", start_date=d("2024-01-01")),
+        dict(customer_id=1, subscription_id=2, status="ACTIVE", start_date=d("2024-01-02"), end_date=d("2024-01-02"))])
+    customers = table(spark, "customer_accounts", [dict(customer_id=1, unified_region="CA")])
+    found = R.daily_subscription_flows(history, customers, "2024-01-01", "2024-01-03").collect()
+    assert [(r.region, r.acquired, r.churned, r.active) for r in found] == [("CA", 0, 0, 0)] * 3
