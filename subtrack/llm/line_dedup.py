@@ -4,14 +4,16 @@ Distinct lines are stored once, dealt by a hash. Each gets a MinHash signature f
 character shingles; lines that agree in a whole band of the signature are candidates.
 Within a band, every line is compared with the first one and with its neighbour in the
 order of another band, which differs from band to band. So the number of comparisons
-grows with the lines, however many variants of one line there are. Candidates are verified
-by the exact Jaccard similarity of their shingles, and a distributed union-find joins the
+grows with the lines, however many variants of one line there are. Pairs whose signatures
+agree in less than half of their elements are left out. The others are verified by the
+exact Jaccard similarity of their shingles, and a distributed union-find joins the
 verified links. Everything is plain DataFrame work.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,43 +48,74 @@ def _shingle_hash(line: Column, start: Column, size: int) -> Column:
     return F.xxhash64(F.substring(line, start, F.lit(2 * size)))
 
 
-def similarity(a: Column, b: Column, size: int = SHINGLE_CHARS) -> Column:
-    """Jaccard similarity of the character shingles of two lines in ``units``, told apart by 64-bit hashes.
+def _shingles(line: Column, size: int) -> Column:
+    return F.transform(_starts(line, size), lambda at: _shingle_hash(line, at, size))
 
-    A line shorter than a shingle is one shingle.
+
+def with_similarity(pairs: DataFrame, a: str, b: str, size: int = SHINGLE_CHARS) -> DataFrame:
+    """Add ``similarity``, the Jaccard similarity of the character shingles of two lines in ``units``.
+
+    Shingles are told apart by 64-bit hashes; a line shorter than a shingle is one shingle.
     """
-    first, second = (F.transform(_starts(u, size), lambda at: _shingle_hash(u, at, size)) for u in (a, b))
-    return F.size(F.array_intersect(first, second)) / F.size(F.array_union(first, second))
+    # Exploding the one pair of sets keeps the optimizer from making them again for every use.
+    sets = pairs.withColumn("sets", F.explode(F.array(F.struct(
+        _shingles(F.col(a), size).alias("a"), _shingles(F.col(b), size).alias("b")))))
+    return sets.withColumn("similarity", F.size(F.array_intersect("sets.a", "sets.b"))
+                           / F.size(F.array_union("sets.a", "sets.b"))).drop("sets")
 
 
 def signatures(lines: DataFrame, size: int = SHINGLE_CHARS) -> DataFrame:
-    """A hash for each band of the MinHash signatures of ``lines`` (name, units): (name, bands).
+    """MinHash signatures of ``lines`` (name, units): (name, bands, marks).
 
     The signature holds, for each of a row of fixed targets, the shingle hash that
     differs from it in the lowest bits only; a set's closest element is as likely to be
-    any other, which is what a random order of all shingles would give.
+    any other, which is what a random order of all shingles would give. ``bands`` has a
+    hash for each band, ``marks`` the lowest byte of every element, eight to a long.
     """
     parts = lines.select("name", "units", F.explode(_starts(F.col("units"), size)).alias("at"))
     hashed = parts.select("name", _shingle_hash(F.col("units"), F.col("at"), size).alias("hash"))
     least = hashed.groupBy("name").agg(*[
         F.min(F.col("hash").bitwiseXOR(F.lit(_signed(k * _SPREAD)))).alias(f"m{k}") for k in range(BANDS * BAND_ROWS)])
-    return least.select("name", F.array(*[
-        F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]).alias("bands"))
+    bands = [F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]
+    marks = [reduce(Column.bitwiseOR, [F.shiftleft(F.col(f"m{k + i}").bitwiseAND(F.lit(255)), 8 * i) for i in range(8)])
+             for k in range(0, BANDS * BAND_ROWS, 8)]
+    return least.select("name", F.array(*bands).alias("bands"), F.struct(
+        *[m.alias(f"w{i}") for i, m in enumerate(marks)]).alias("marks"))
+
+
+def _agreeing(a: Column, b: Column) -> Column:
+    """How many elements of two signatures agree, by their marks."""
+    def unequal(word: str) -> Column:
+        bits = a[word].bitwiseXOR(b[word])
+        for by in (4, 2, 1):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, by))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+
+    return F.lit(BANDS * BAND_ROWS) - sum(unequal(f"w{i}") for i in range(BANDS * BAND_ROWS // 8))
+
+
+def candidates(lines: DataFrame, size: int = SHINGLE_CHARS) -> DataFrame:
+    """Pairs (a, b) of ``lines`` that share a band and agree in half of their signatures.
+
+    Of two lines with a similarity of 0.8, fewer than one pair in a thousand agrees in less than half.
+    """
+    bands = signatures(lines, size).select(
+        F.struct("name", "marks").alias("line"), F.posexplode("bands").alias("band", "key"), F.col("bands").alias("all"))
+    bands = bands.select("line", "key", F.get("all", (F.col("band") + 1) % BANDS).alias("next"))
+    order = Window.partitionBy("key").orderBy("next", "line.name")
+    near = bands.select("line", F.lag("line").over(order).alias("before"), F.first("line").over(order).alias("first"))
+    pairs = near.where("before is not null").select("line", F.explode(F.array_distinct(F.array("before", "first"))).alias("other"))
+    close = pairs.where(_agreeing(F.col("line")["marks"], F.col("other")["marks"]) >= BANDS * BAND_ROWS // 2)
+    return close.select(F.greatest("line.name", "other.name").alias("a"), F.least("line.name", "other.name").alias("b")).distinct()
 
 
 def similar_lines(lines: DataFrame, size: int = SHINGLE_CHARS, least: float = SIMILARITY) -> DataFrame:
     """Verified links (a, b) between distinct ``lines`` (name, units)."""
-    bands = signatures(lines, size).select("name", F.posexplode("bands").alias("band", "key"), F.col("bands").alias("all"))
-    bands = bands.select("name", "key", F.get("all", (F.col("band") + 1) % BANDS).alias("next"))
-    order = Window.partitionBy("key").orderBy("next", "name")
-    near = bands.select("name", F.array(F.lag("name").over(order), F.first("name").over(order)).alias("others"))
-    pairs = near.select("name", F.explode("others").alias("other")).where("name != other")
-    pairs = stored(pairs.select(F.greatest("name", "other").alias("a"), F.least("name", "other").alias("b")).distinct(),
-                   "line-pairs")
+    pairs = stored(candidates(lines, size), "line-pairs")
     sets = lines.join(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "name"), "name", "left_semi")
     of = lambda side: sets.select(F.col("name").alias(side), F.col("units").alias(f"units_{side}"))
     found = pairs.join(of("a"), "a").join(of("b"), "b")
-    return found.where(similarity(F.col("units_a"), F.col("units_b"), size) >= least).select("a", "b")
+    return with_similarity(found, "units_a", "units_b", size).where(F.col("similarity") >= least).select("a", "b")
 
 
 def deduplicated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE_CHARS,
