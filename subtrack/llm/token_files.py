@@ -18,6 +18,7 @@ their key within a file and across files in the order of (partition, number).
 from __future__ import annotations
 
 import array
+import functools
 import os
 import re
 import struct
@@ -126,6 +127,12 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
+@functools.lru_cache(maxsize=1)
+def encoder(vocabulary: str) -> Encoder:
+    """The encoder of this process: tasks that follow each other in one worker share its known words."""
+    return Encoder(vocabulary)
+
+
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, key: str = "doc_id", text: str = "text",
                       end_id: int = END_ID) -> None:
     """Encode whole texts and write the ids, in ascending order of ``key``, to files in ``folder``.
@@ -136,7 +143,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, key: str =
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, partition, number = Encoder(shared.value), TaskContext.get().partitionId(), 0
+        encode, partition, number = encoder(shared.value).encode, TaskContext.get().partitionId(), 0
         end = struct.pack("<I", end_id)
         keys, sizes, parts, total = [], [], [], 0
 
@@ -147,7 +154,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, key: str =
         for batch in batches:
             for a in range(0, len(batch), 256):
                 some = batch.slice(a, 256)
-                for k, ids in zip(some.column("key").to_pylist(), encoder.encode(some.column("text").to_pylist())):
+                for k, ids in zip(some.column("key").to_pylist(), encode(some.column("text").to_pylist())):
                     keys.append(k)
                     sizes.append(len(ids) // 4 + 1)
                     parts += [ids, end]
