@@ -80,10 +80,10 @@ def range_join_touches(windows: DataFrame, touches: DataFrame, lo: str, hi: str,
                    & (F.col("event_occurred_ts") <= F.col(hi))).drop("_b")
 
 
-def touches_in_window(conversions: DataFrame, persons: DataFrame, touches: DataFrame,
-                      keys: tuple[str, ...], hi: str, lookback_days: int | None = None,
-                      bucket_days: int = BUCKET_DAYS) -> DataFrame:
-    """Distinct touches of each conversion's web ids after the prior order, up to ``hi``.
+def touch_pairs(conversions: DataFrame, persons: DataFrame, touches: DataFrame,
+                keys: tuple[str, ...], hi: str, lookback_days: int | None = None,
+                bucket_days: int = BUCKET_DAYS) -> DataFrame:
+    """Touches of each conversion's web ids after the prior order, up to ``hi``; repeats stay.
 
     With ``lookback_days`` a touch must also be later than ``hi`` minus that
     many days. Conversions without any touch in their window disappear.
@@ -95,7 +95,12 @@ def touches_in_window(conversions: DataFrame, persons: DataFrame, touches: DataF
     conv = (conversions.select(*keys, "customer_id", lo.alias("_lo"), F.col(hi).alias("_hi"))
             .join(persons, "customer_id", "inner"))
     pairs = range_join_touches(conv, touches, "_lo", "_hi", bucket_days)
-    return pairs.select(*keys, *TOUCH_COLUMNS).distinct()
+    return pairs.select(*keys, *TOUCH_COLUMNS)
+
+
+def touches_in_window(*args, **options) -> DataFrame:
+    """The distinct rows of ``touch_pairs``, which takes the same arguments."""
+    return touch_pairs(*args, **options).distinct()
 
 
 def dedupe_daily(touches: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -119,17 +124,20 @@ def last_non_direct(touches: DataFrame, sources: DataFrame, keys: tuple[str, ...
 
     A touch is non-direct when its source key equals, exactly, a key of the
     source dimension other than ``direct_key``; unknown, NULL, mis-cased or
-    padded keys rank as direct. The dimension is a small fixed table.
+    padded keys rank as direct. The dimension is a small fixed table. One aggregation
+    picks the touch, so all but one per key and task are gone before the shuffle;
+    repeated and superseded touches in ``touches`` do no harm.
     """
     known = (sources.where(F.col("attribution_source_sk") != direct_key)
              .select("attribution_source_sk", F.lit(True).alias("_non_direct")).distinct())
     j = touches.join(known, "attribution_source_sk", "left")
-    w = Window.partitionBy(*keys).orderBy(
-        F.coalesce(F.col("_non_direct"), F.lit(False)).desc(),
-        F.col("event_occurred_ts").desc(), F.col("attribution_source_sk").asc_nulls_last(),
-        F.col("person_id").asc())
-    return (j.withColumn("touch_rank", F.row_number().over(w)).where("touch_rank = 1")
-            .drop("_non_direct").withColumn("touch_rank", F.col("touch_rank").cast("int")))
+    # Time counted back from a fixed moment, so that the smallest value is the latest touch.
+    age = F.timestamp_diff("MICROSECOND", "event_occurred_ts", F.lit("1970-01-01").cast("timestamp_ntz"))
+    best = F.min(F.struct(F.col("_non_direct").isNull().alias("_direct"), age.alias("_age"),
+                          F.col("attribution_source_sk").isNull().alias("_no_source"),
+                          "attribution_source_sk", "person_id", "event_occurred_ts", "event_occurred_date"))
+    return j.groupBy(*keys).agg(best.alias("_best")).select(
+        *keys, *[F.col("_best")[c].alias(c) for c in TOUCH_COLUMNS], F.lit(1).alias("touch_rank"))
 
 
 def source_mix(by_action: DataFrame) -> DataFrame:

@@ -40,15 +40,18 @@ class TouchModel:
     def actions_long(self) -> DataFrame:
         return L.unpivot_transitions(self.conversions)
 
-    def window(self, lookback_days: int | None = None) -> DataFrame:
-        return L.touches_in_window(self.conversions, self.persons, self.t.touches,
-                                   ("cust_order_id",), "max_action_timestamp", lookback_days)
+    def pairs(self, lookback_days: int | None = None) -> DataFrame:
+        return L.touch_pairs(self.conversions, self.persons, self.t.touches,
+                             ("cust_order_id",), "max_action_timestamp", lookback_days)
 
-    def daily(self, lookback_days: int | None = None) -> DataFrame:
-        return L.dedupe_daily(self.window(lookback_days), ("cust_order_id",))
+    def window(self) -> DataFrame:
+        return self.pairs().distinct()
+
+    def daily(self) -> DataFrame:
+        return L.dedupe_daily(self.window(), ("cust_order_id",))
 
     def by_order(self, lookback_days: int | None = None) -> DataFrame:
-        best = L.last_non_direct(self.daily(lookback_days), self.t.attribution_sources,
+        best = L.last_non_direct(self.pairs(lookback_days), self.t.attribution_sources,
                                  ("cust_order_id",))
         return (self.conversions.join(best.drop("touch_rank"), "cust_order_id", "inner")
                 .select(*self.conversions.columns, *L.TOUCH_COLUMNS))
@@ -56,9 +59,8 @@ class TouchModel:
     @cached_property
     def by_action(self) -> DataFrame:
         keys = ("cust_order_id", "product_action")
-        win = L.touches_in_window(self.actions_long, self.persons, self.t.touches, keys,
-                                  "action_ts")
-        best = L.last_non_direct(L.dedupe_daily(win, keys), self.t.attribution_sources, keys)
+        pairs = L.touch_pairs(self.actions_long, self.persons, self.t.touches, keys, "action_ts")
+        best = L.last_non_direct(pairs, self.t.attribution_sources, keys)
         return (self.actions_long.join(best, list(keys), "inner")
                 .select(*ORDER_KEYS, "product_action", "action_ts", "cust_order_id",
                         "touch_rank", *L.TOUCH_COLUMNS))
