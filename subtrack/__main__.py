@@ -1,7 +1,7 @@
 """Command-line entry points for the scheduled jobs.
 
     python -m subtrack weekly --tables DIR --run-date 2026-12-28 [--start rolling_35_day|DATE]
-                              [--env dev|prod] [--target-root DIR]
+                              --target-root DIR [--env dev|prod]
     python -m subtrack transitions --tables DIR [--out DIR]
     python -m subtrack last-touch --tables DIR [--out DIR]
     python -m subtrack portfolio --tables DIR [--out DIR]
@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     w.add_argument("--run-date", required=True)
     w.add_argument("--start", default="rolling_35_day")
     w.add_argument("--env", default="dev", choices=weekly.ENVIRONMENTS)
-    w.add_argument("--target-root")
+    w.add_argument("--target-root", required=True)
     for name in ("transitions", "last-touch", "portfolio", "retention"):
         r = sub.add_parser(name, help=f"full rebuild of the {name} tables")
         r.add_argument("--tables", required=True)
@@ -42,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"run {run.run_date}: status {run.status}, snapshot {run.snapshot}")
         for row in run.reconciliation.select("line").collect():
             print(row.line)
+        print("slices without a model:")
+        run.skipped.show(1000, truncate=False)
         return 0
     builds = {"transitions": orders.order_transitions_build,
               "last-touch": last_touch.last_touch_by_order_build,

@@ -163,12 +163,14 @@ def passthrough_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AttributionModel(spark, tables_dir).passthrough
 
 
-def attribution_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return AttributionModel(spark, tables_dir).report
+def attribution_report(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE,
+                       start: str = "rolling_35_day") -> DataFrame:
+    return AttributionModel(spark, tables_dir, run_date, start).report
 
 
-def skipped_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return AttributionModel(spark, tables_dir).skipped
+def skipped_slices(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE,
+                   start: str = "rolling_35_day") -> DataFrame:
+    return AttributionModel(spark, tables_dir, run_date, start).skipped
 
 
 def attribution_extract_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ Run order for one run date ``R`` and environment (``dev`` or ``prod``):
 2. compute the attribution report and stage the batch (report without
    removal effects, stamped ``_last_updated = R``) as a stored table, so every
    later step reads the same rows without recomputing them;
-3. list the slices that could not be modelled (never fatal);
+3. store the list of slices that could not be modelled, and why (never fatal);
 4. reconcile Markov totals with raw orders; a discrepancy only sets the
    overall status to ``warning`` and never blocks the write;
 5. write the CSV snapshot ``markov_attrkeydaily_R.csv``, replacing one left
@@ -107,7 +107,7 @@ def run_weekly_attribution(spark: SparkSession, tables_dir: str, run_date: str =
         batch_of(m.report, run_date))
     if until == "stage":
         return run
-    run.skipped = m.skipped
+    run.skipped = VersionedTable(spark, f"{root}/{env}/skipped_slices/run_date={run_date}").rebuild(m.skipped)
     if until == "skipped":
         return run
     recon = C.review_outcomes(reconciliation(spark, tables_dir, run.batch, run_date, start))
@@ -182,5 +182,7 @@ def attribution_rerun_after_stop(spark: SparkSession, tables_dir: str,
 def attribution_review_outcomes(spark: SparkSession, tables_dir: str,
                                 run_date: str = RUN_DATE) -> DataFrame:
     """Reconciliation rows with warnings and the overall status of the run's message."""
-    m = AttributionModel(spark, tables_dir, run_date)
-    return C.review_outcomes(reconciliation(spark, tables_dir, m.report, run_date))
+    # Stored first: the reconciliation reads the report twice.
+    report = VersionedTable(spark, f"{new_run_root(spark, 'attribution_review')}/report").rebuild(
+        AttributionModel(spark, tables_dir, run_date).report)
+    return C.review_outcomes(reconciliation(spark, tables_dir, report, run_date))

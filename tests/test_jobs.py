@@ -7,7 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from subtrack.plans import weekly
+from subtrack.plans import attribution, weekly
 from subtrack.sources.store import VersionedTable, _FS
 from subtrack.sources.tables import SchemaMismatch, check_schema, SCHEMAS
 
@@ -29,7 +29,11 @@ def test_weekly_run_publishes_once_and_reruns_cleanly(spark, data_dir):
     root = _root(spark)
     tables = f"{data_dir}/sf0.01"
     first = weekly.run_weekly_attribution(spark, tables, target_root=root)
-    assert first.status in ("ok", "warning")
+    gaps = first.reconciliation.where("is_discrepancy").count()
+    assert first.status == ("warning" if gaps else "ok")
+    skipped = attribution.skipped_slices(spark, tables)
+    assert skipped.count() > 0
+    assert first.skipped.exceptAll(skipped).count() == 0 and skipped.exceptAll(first.skipped).count() == 0
     published = sorted(map(tuple, first.published.collect()), key=str)
     again = weekly.run_weekly_attribution(spark, tables, target_root=root)
     assert sorted(map(tuple, again.published.collect()), key=str) == published
