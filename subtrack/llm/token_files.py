@@ -42,6 +42,7 @@ _MAGIC = b"TIDPFOR1"
 _HEADER = struct.Struct("<8sqqqqqq")
 _BLOCK = struct.Struct("<III")
 _CACHED_WORDS = 1_000_000
+_WORDS_IN_A_ROW = 4096
 
 
 def pack_block(ids: np.ndarray, share: float = PACKED_SHARE) -> bytes:
@@ -62,9 +63,10 @@ def unpack_block(data: memoryview, n: int) -> np.ndarray:
     where = np.frombuffer(data, "<u4", over, at)
     what = np.frombuffer(data, "<u4", over, at + 4 * over)
     packed = np.frombuffer(data, np.uint8, (n * width + 7) // 8, at + 8 * over)
-    bits = np.zeros((n, 32), np.uint8)
+    room = 16 if width <= 16 else 32
+    bits = np.zeros((n, room), np.uint8)
     bits[:, :width] = np.unpackbits(packed, count=n * width, bitorder="little").reshape(n, width)
-    rest = np.packbits(bits, axis=1, bitorder="little").view("<u4").ravel().copy()
+    rest = np.packbits(bits, axis=1, bitorder="little").view(f"<u{room // 8}").ravel().astype(np.uint32)
     rest[where] = what
     return rest + np.uint32(low)
 
@@ -94,16 +96,24 @@ def unpack_file(data: bytes) -> tuple[int, int, list[int | None], np.ndarray, np
             np.concatenate(ids) if ids else np.zeros(0, np.uint32))
 
 
+def file_size(data: bytes) -> tuple[int, int, int]:
+    """Partition, number in it and how many ids a file holds, from its header alone."""
+    _, _, total, _, _, partition, number = _HEADER.unpack_from(data)
+    return partition, number, total
+
+
 class Encoder:
     """Ids of whole texts by the ``tokenizers`` library, with a memory for words.
 
     The vocabulary splits text before every white space that follows other
-    characters, so a text's ids are those of its words in a row, and a word needs
-    encoding only once. Texts with rare kinds of white space or with special tokens,
-    which may be split elsewhere, are encoded in one piece.
+    characters, and before punctuation that follows a letter or digit. So a text's ids
+    are those of its words in a row, and a word needs encoding only once. Texts with
+    rare kinds of white space or with special tokens, which may be split elsewhere, are
+    encoded in one piece.
     """
 
-    _WORD = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
+    _WORD = re.compile(r"[ \t\n\r]*+[A-Za-z0-9À-ÖØ-öø-ɏ]++(?![^ \t\n\r!-/:-@\[-`{-~])"
+                       r"|[ \t\n\r]*+[^ \t\n\r]++|[ \t\n\r]++")
     _WHOLE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]|<\\|")
 
     def __init__(self, vocabulary: str):
@@ -111,20 +121,48 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known: dict[str, bytes] = {}
+        #: Ids of each word; None if texts with it are encoded in one piece.
+        self.known: dict[str, bytes | None] = {}
+        # A byte-level token is written with one character for each of its bytes.
+        self.token_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.token_bytes[number] = len(token)
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         return [array.array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encoded_in_a_row(self, words: list[str]) -> list[bytes]:
+        """Ids of words that start with a space and end without one, from one call for all."""
+        ids = self._encoded(["".join(words)])[0]
+        token_ends = np.cumsum(self.token_bytes[np.frombuffer(ids, np.uint32)])
+        word_ends = np.cumsum([len(w.encode()) for w in words])
+        cuts = [0, *(4 * np.searchsorted(token_ends, word_ends) + 4).tolist()]
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian uint32 ids of each text."""
-        words = [[t] if self._WHOLE.search(t) else self._WORD.findall(t) for t in texts]
+        words = list(map(self._WORD.findall, texts))
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        self.known.update(zip(new, self._encoded(new)))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        new = set().union(*words).difference(self.known)
+        if self._WHOLE.search("\n".join(new)):
+            odd = set(filter(self._WHOLE.search, new))
+            self.known.update(dict.fromkeys(odd))
+            new -= odd
+        spaced = [w for w in new if w[0] == " " and not w[-1].isspace()]
+        for a in range(0, len(spaced), _WORDS_IN_A_ROW):
+            row = spaced[a:a + _WORDS_IN_A_ROW]
+            self.known.update(zip(row, self._encoded_in_a_row(row)))
+        others = list(new.difference(spaced))
+        self.known.update(zip(others, self._encoded(others)))
+        return list(map(self._ids_of, texts, words))
+
+    def _ids_of(self, text: str, words: list[str]) -> bytes:
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except TypeError:  # one of the words has no ids of its own
+            return self._encoded([text])[0]
 
 
 @functools.lru_cache(maxsize=1)
@@ -196,8 +234,15 @@ def read_token_files(spark: SparkSession, folder: str, ids: bool = True) -> Data
                     columns["ids"] = pa.ListArray.from_arrays(ends.astype(np.int32), all_ids.astype(np.int64))
                 yield pa.record_batch(columns)
 
-    found = spark.read.format("binaryFile").load(folder).select("content").mapInArrow(read, kind)
-    files = found.groupBy("partition", "number").agg(F.sum("n_tokens").alias("size"))
+    def read_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            heads = [file_size(file.as_py()) for file in batch.column("content") if len(file.as_py())]
+            yield pa.record_batch({name: pa.array([h[k] for h in heads], pa.int64())
+                                   for k, name in enumerate(("partition", "number", "size"))})
+
+    stored_files = spark.read.format("binaryFile").load(folder).select("content")
+    found = stored_files.mapInArrow(read, kind)
+    files = stored_files.mapInArrow(read_sizes, "partition bigint, number bigint, size bigint")
     before = Window.orderBy("partition", "number").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("partition", "number", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
     return found.join(starts, ["partition", "number"]).select(
