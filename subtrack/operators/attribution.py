@@ -207,7 +207,7 @@ def markov_credit(modelable: DataFrame, effects: DataFrame) -> DataFrame:
     return (e.join(total, cond, "inner")
             .select(*SLICE, "unified_attribution_key",
                     (F.col("_c") * F.col("removal_effect") / F.col("_s"))
-                    .alias("markov_conversions")))
+                    .alias("markov_conversions"), "removal_effect"))
 
 
 def heuristic_credits(modelable: DataFrame) -> DataFrame:
@@ -229,15 +229,35 @@ def heuristic_credits(modelable: DataFrame) -> DataFrame:
         F.sum(c / F.col("_n")).alias("linear_touch_conversions")))
 
 
-def attribution_report(markov: DataFrame, heuristics: DataFrame, effects: DataFrame,
+def attribution_report(markov: DataFrame, heuristics: DataFrame,
                        passthrough: DataFrame) -> DataFrame:
-    """Modelled channels of slices with a region, plus every passthrough bucket."""
+    """Modelled channels of slices with a region, plus every passthrough bucket.
+
+    A modelled channel that is named like a bucket shares its row; the measures add up.
+    """
     keys = [*SLICE, "unified_attribution_key"]
     modelled = (markov.where(F.col("region").isNotNull())
                 .join(heuristics, keys, "left")
-                .join(effects.withColumnRenamed("removal_effect", "removal_effects"), keys, "left")
-                .select(*keys, *MEASURES, "removal_effects"))
-    return modelled.unionByName(passthrough.select(*keys, *MEASURES, "removal_effects"))
+                .select(*keys, *MEASURES, F.col("removal_effect").alias("removal_effects")))
+    rows = modelled.unionByName(passthrough.select(*keys, *MEASURES, "removal_effects"))
+    return rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in MEASURES],
+                                   F.max("removal_effects").alias("removal_effects"))
+
+
+def channel_revenue(report: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Monthly revenue of each channel under every model.
+
+    ``revenue`` holds the order revenue of each slice and currency. A channel gets the
+    share of it that its conversions have in those of the slice.
+    """
+    per = Window.partitionBy(*SLICE)
+    shares = report.select(*SLICE, "unified_attribution_key", *[
+        F.try_divide(F.col(m), F.sum(m).over(per)).alias(m) for m in MEASURES])
+    return (revenue.join(shares, list(SLICE), "inner")
+            .groupBy(F.trunc("order_date", "month").alias("month"), "region", "mta_order_type",
+                     "currency", "unified_attribution_key")
+            .agg(*[F.sum(F.col("revenue") * F.col(m)).alias(m.replace("_conversions", "_revenue"))
+                   for m in MEASURES]))
 
 
 def skipped_slices(cleaned: DataFrame, modelable: DataFrame, report: DataFrame) -> DataFrame:

@@ -25,22 +25,36 @@ SALES_CHANNEL = "DTC"
 NON_CONVERTING_TYPE = "winback"
 
 
-def converting_path_counts(orders: DataFrame, order_paths: DataFrame, start,
-                           order_types=MODEL_ORDER_TYPES,
-                           sales_channel: str = SALES_CHANNEL) -> DataFrame:
-    """Distinct converting orders per type, key path, channel path, day and region."""
+def converting_orders(orders: DataFrame, order_paths: DataFrame, start,
+                      order_types=MODEL_ORDER_TYPES, sales_channel: str = SALES_CHANNEL,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """Orders that count as conversions, one row per stored path, with the order columns ``keep``."""
     o = (orders.where((F.col("order_created_date") >= start)
                       & (F.col("sales_channel") == sales_channel))
          .select("order_id", F.col("order_created_date").alias("order_date"),
-                 F.col("unified_region").alias("region")))
+                 F.col("unified_region").alias("region"), *keep))
     p = (order_paths.where(F.col("mta_order_type").isin(*order_types))
          .select("order_id", "mta_order_type", P.fill_missing(F.col(KEY_PATH)).alias(KEY_PATH),
                  CHANNEL_PATH))
-    return (o.join(p, "order_id", "inner")
+    return o.join(p, "order_id", "inner")
+
+
+def converting_path_counts(orders: DataFrame, order_paths: DataFrame, start) -> DataFrame:
+    """Distinct converting orders per type, key path, channel path, day and region."""
+    return (converting_orders(orders, order_paths, start)
             .groupBy("mta_order_type", KEY_PATH, CHANNEL_PATH, "order_date", "region")
             .agg(F.count_distinct("order_id").cast("long").alias("converted")))
 
 
+def slice_revenue(orders: DataFrame, order_paths: DataFrame, start) -> DataFrame:
+    """Revenue of the converting orders per slice and currency; an order counts once a slice."""
+    money = ("currency", "order_total")
+    once = converting_orders(orders, order_paths, start, keep=money).select(
+        *SLICE, "order_id", *money).distinct()
+    return once.groupBy(*SLICE, "currency").agg(
+        F.sum(F.coalesce("order_total", F.lit(0.0))).alias("revenue"))
+
+
 def person_regions(journeys: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct (web id, customer, region) from journeys that ended in an order."""
     o = orders.select("order_id", "customer_id", F.col("unified_region").alias("region"))

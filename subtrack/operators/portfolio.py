@@ -207,6 +207,36 @@ def pending_cross_sell_times(flags: DataFrame) -> DataFrame:
     return flags.groupBy(*keys).agg(*aggs)
 
 
+def cross_sell_changes(transitions: DataFrame, portfolio: DataFrame) -> DataFrame:
+    """Cross-sells of each order under the prior-order and the portfolio definition.
+
+    ``transitions`` comes from the order transitions table, ``portfolio`` from the
+    portfolio cross-sell table. ``change`` tells whether the portfolio definition drops
+    a cross-sell, finds a new one, moves its decision time, or keeps it as it was.
+    """
+    keys = ("customer_id", "order_id", "is_order_pending", "cross_sell")
+
+    def long(table: DataFrame, name: str) -> DataFrame:
+        held = F.explode(F.filter(F.array(*[
+            F.struct(F.lit(f).alias("cross_sell"), F.col(f).alias("held"), F.col(f"{f}_ts").alias("ts"))
+            for f in PORTFOLIO_FLAGS]), lambda c: c["held"]))
+        found = table.select("customer_id", "order_id", "is_order_pending", held.alias("c"))
+        none = F.lit(None).cast("timestamp_ntz")
+        return found.select(*keys[:3], "c.cross_sell", F.lit(name).alias("source"), *[
+            (F.col("c.ts") if side == name else none).alias(f"{side}_ts") for side in ("transition", "portfolio")])
+
+    both = long(transitions.withColumnRenamed("order_id_adjusted", "order_id"), "transition").unionByName(
+        long(portfolio, "portfolio"))
+    found = both.groupBy(*keys).agg(
+        F.max("transition_ts").alias("transition_ts"), F.max("portfolio_ts").alias("portfolio_ts"),
+        F.bool_or(F.col("source") == "transition").alias("before"),
+        F.bool_or(F.col("source") == "portfolio").alias("after"))
+    change = (F.when(~F.col("after"), F.lit("dropped")).when(~F.col("before"), F.lit("new"))
+              .when(~F.col("transition_ts").eqNullSafe(F.col("portfolio_ts")), F.lit("retimed"))
+              .otherwise(F.lit("same")))
+    return found.select(*keys, "transition_ts", "portfolio_ts", change.alias("change"))
+
+
 def portfolio_cross_sell(placed: DataFrame, pending: DataFrame) -> DataFrame:
     """Placed and pending branches collapsed on the six order columns, with summaries."""
     u = placed.unionByName(pending)

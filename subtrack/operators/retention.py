@@ -312,6 +312,80 @@ def period_subscription_flows(daily: DataFrame, grain: str) -> DataFrame:
                     "churned", "net", "active", "active_change"))
 
 
+def cohort_retention(islands: DataFrame, months: DataFrame, customers: DataFrame,
+                     as_of) -> DataFrame:
+    """Subscribers of each start month and region who are active at the end of every later month.
+
+    ``months`` are the ``island_months`` of ``islands``. A customer belongs to the
+    month in which the first island starts. Every cohort has a row for each month
+    up to ``as_of``, also when nobody is left.
+    """
+    last = _date(as_of)
+    keys = ("cohort_month", "region", "month")
+    first = (islands.where(F.col("island_number") == 1)
+             .select("customer_id", F.trunc("island_start", "month").alias("cohort_month"))
+             .where(F.col("cohort_month") <= last))
+    regions = customers.select("customer_id", F.col("unified_region").alias("region"))
+    sizes = (first.join(regions, "customer_id", "left").groupBy("cohort_month", "region")
+             .agg(F.count(F.lit(1)).alias("cohort_size")))
+    spine = sizes.select("cohort_month", "region", F.explode(F.sequence(
+        "cohort_month", last, F.expr("interval 1 month"))).alias("month"), "cohort_size",
+        F.lit(0).cast("long").alias("active"))
+    # A customer has at most one island open across a month's end.
+    active = (months.where("is_active").select("customer_id", "region", "month")
+              .join(first, "customer_id", "inner").groupBy(*keys)
+              .agg(F.count(F.lit(1)).alias("active"))
+              .withColumn("cohort_size", F.lit(0).cast("long")))
+    out = spine.unionByName(active).groupBy(*keys).agg(
+        F.sum("cohort_size").alias("cohort_size"), F.sum("active").alias("active"))
+    return out.select(
+        *keys, F.months_between("month", "cohort_month").cast("int").alias("months_since_start"),
+        "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention_rate"))
+
+
+_GAP_EVENTS = ("island_starts", "island_ends", "flickers", "subscription_acquired",
+               "subscription_churned")
+
+
+def retention_gap_causes(history: DataFrame, customers: DataFrame, first_day,
+                         last_day) -> DataFrame:
+    """Why subscriptions start and end more often than subscribers do, per month and region.
+
+    A subscription that starts on the day another one of its customer ends is a swap.
+    What remains beyond the customer's own starts and ends was added to, or dropped
+    from, a customer who stayed active. Customers without a region do not count.
+    """
+    windows = (history.where(F.col("status") == ACTIVE)
+               .select("customer_id", "subscription_id", "start_date", "end_date").distinct())
+    subscriptions = merge_islands(windows, ["customer_id", "subscription_id"]).where(~F.col("is_flicker"))
+
+    def events(islands: DataFrame, day: str, **counted: Column) -> DataFrame:
+        return islands.select("customer_id", F.col(day).alias("day"), *[
+            counted.get(c, F.lit(0)).cast("long").alias(c) for c in _GAP_EVENTS])
+
+    islands, one = subscriber_islands(history), F.lit(1)
+    found = (events(islands, "island_start", island_starts=one, flickers=F.col("is_flicker"))
+             .unionByName(events(islands, "island_end", island_ends=one))
+             .unionByName(events(subscriptions, "island_start", subscription_acquired=one))
+             .unionByName(events(subscriptions, "island_end", subscription_churned=one))
+             .where(F.col("day").between(_date(first_day), _date(last_day))))
+    days = found.groupBy("customer_id", "day").agg(*[F.sum(c).alias(c) for c in _GAP_EVENTS])
+    days = days.withColumn("swaps", F.least("subscription_acquired", "subscription_churned"))
+    regions = (customers.where(F.col("unified_region").isNotNull())
+               .select("customer_id", F.col("unified_region").alias("region")))
+    out = (days.join(regions, "customer_id", "inner")
+           .groupBy(F.trunc("day", "month").alias("month"), "region")
+           .agg(*[F.sum(c).alias(c) for c in (*_GAP_EVENTS, "swaps")]))
+
+    def beyond(subscription: str, island: str) -> Column:
+        return F.col(subscription) - F.col("swaps") - (F.col(island) - F.col("flickers"))
+
+    return out.select(
+        "month", "region", *_GAP_EVENTS, "swaps",
+        beyond("subscription_acquired", "island_starts").alias("added_subscriptions"),
+        beyond("subscription_churned", "island_ends").alias("dropped_subscriptions"))
+
+
 def compare_reports(islands_monthly: DataFrame, subscription_monthly: DataFrame,
                     first_month, last_month) -> DataFrame:
     """Full pairing of island-grain and subscription-grain monthly figures.

@@ -24,15 +24,24 @@ class AttributionModel:
     """Lazy DataFrames of the attribution chain for one table folder and window."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE,
-                 start: str = "rolling_35_day"):
+                 start: str = "rolling_35_day", end: str | None = None):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
         self.run_date = run_date
         self.start = lookback_start(run_date, start)
+        self.end = end
+
+    def _until_end(self, df: DataFrame, day: str) -> DataFrame:
+        return df if self.end is None else df.where(F.col(day) <= F.lit(self.end).cast("date"))
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        """Orders up to the last day of the window."""
+        return self._until_end(self.t.shop_orders, "order_created_date")
 
     @cached_property
     def converting(self) -> DataFrame:
-        return P.converting_path_counts(self.t.shop_orders, self.t.order_touchpaths, self.start)
+        return P.converting_path_counts(self.orders, self.t.order_touchpaths, self.start)
 
     @cached_property
     def regions(self) -> DataFrame:
@@ -40,7 +49,8 @@ class AttributionModel:
 
     @cached_property
     def non_converting(self) -> DataFrame:
-        return P.non_converting_path_counts(self.t.open_touchpaths, self.regions, self.start)
+        return P.non_converting_path_counts(
+            self._until_end(self.t.open_touchpaths, "last_touch_date"), self.regions, self.start)
 
     @cached_property
     def combined(self) -> DataFrame:
@@ -76,8 +86,7 @@ class AttributionModel:
 
     @cached_property
     def report(self) -> DataFrame:
-        return A.attribution_report(self.markov, self.heuristics, self.effects,
-                                    self.passthrough)
+        return A.attribution_report(self.markov, self.heuristics, self.passthrough)
 
     @cached_property
     def skipped(self) -> DataFrame:
@@ -137,13 +146,14 @@ def markov_removal_iterative(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def markov_channel_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return AttributionModel(spark, tables_dir).markov
+    return _slice_credit(AttributionModel(spark, tables_dir).markov, "markov_conversions")
 
 
 def markov_credit_simulated(spark: SparkSession, tables_dir: str, journeys: int = 100_000,
                             seed: int = 0) -> DataFrame:
     m = AttributionModel(spark, tables_dir)
-    return A.markov_credit(m.modelable, A.simulated_removal_effects(m.matrix, journeys, seed))
+    return _slice_credit(A.markov_credit(
+        m.modelable, A.simulated_removal_effects(m.matrix, journeys, seed)), "markov_conversions")
 
 
 def first_touch_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,8 +174,15 @@ def passthrough_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attribution_report(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE,
-                       start: str = "rolling_35_day") -> DataFrame:
-    return AttributionModel(spark, tables_dir, run_date, start).report
+                       start: str = "rolling_35_day", end: str | None = None) -> DataFrame:
+    return AttributionModel(spark, tables_dir, run_date, start, end).report
+
+
+def channel_revenue_report(spark: SparkSession, tables_dir: str,
+                           start: str = "2024-01-01") -> DataFrame:
+    """Monthly order revenue credited to each channel, per region, order type and currency."""
+    m = AttributionModel(spark, tables_dir, start=start)
+    return A.channel_revenue(m.report, P.slice_revenue(m.orders, m.t.order_touchpaths, m.start))
 
 
 def skipped_slices(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE,

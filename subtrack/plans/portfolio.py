@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from subtrack.operators import portfolio as X
-from subtrack.plans.orders import OrderModel
+from subtrack.plans.orders import OrderModel, order_transitions_build
 from subtrack.sources.store import VersionedTable, output_root
 
 
@@ -83,6 +83,16 @@ def pending_cross_sell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PortfolioModel(spark, tables_dir).pending_times
 
 
+def cross_sell_definition_changes(spark: SparkSession, tables_dir: str,
+                                  out_dir: str | None = None) -> DataFrame:
+    """Which cross-sells change when the portfolio definition replaces the prior-order one.
+
+    Both tables are rebuilt first, so that the comparison reads stored rows.
+    """
+    return X.cross_sell_changes(order_transitions_build(spark, tables_dir, out_dir=out_dir),
+                                portfolio_cross_sell_build(spark, tables_dir, out_dir=out_dir))
+
+
 def portfolio_cross_sell_build(spark: SparkSession, tables_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """Rebuild the portfolio cross-sell table in full and return the whole table."""

@@ -125,6 +125,22 @@ def retention_report_comparison(spark: SparkSession, tables_dir: str,
                              COMPARE_FIRST, COMPARE_LAST)
 
 
+def subscriber_cohort_retention(spark: SparkSession, tables_dir: str,
+                                as_of: str = REPORT_MONTH) -> DataFrame:
+    """How many subscribers of each start month and region are active in every month after."""
+    t = Tables(spark, tables_dir)
+    islands = R.subscriber_islands(t.status_history)
+    months = R.island_months(islands, t.customer_accounts, as_of)
+    return R.cohort_retention(islands, months, t.customer_accounts, as_of)
+
+
+def retention_gap_causes(spark: SparkSession, tables_dir: str, first_day: str = DAILY_FIRST,
+                         last_day: str = DAILY_LAST) -> DataFrame:
+    """Swaps, parallel subscriptions and flickers behind the gap between the two reports."""
+    t = Tables(spark, tables_dir)
+    return R.retention_gap_causes(t.status_history, t.customer_accounts, first_day, last_day)
+
+
 def retention_island_rebuild(spark: SparkSession, tables_dir: str, as_of: str = REPORT_MONTH,
                              out_dir: str | None = None) -> DataFrame:
     """Rebuild the island and island-month tables in full; returns the island-months.

@@ -22,7 +22,9 @@ holds it changes nothing.
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ from pyspark.sql import types as T
 from subtrack.operators import checks as C
 from subtrack.operators import publish as U
 from subtrack.plans.attribution import AttributionModel
-from subtrack.plans.orders import RUN_DATE, OrderModel
+from subtrack.plans.orders import RUN_DATE, OrderModel, lookback_start
 from subtrack.sources.store import VersionedTable, new_run_root, write_single_csv
 from subtrack.sources.tables import SCHEMAS, Tables
 
@@ -47,6 +49,7 @@ class EmptyExtract(RuntimeError):
 class WeeklyRun:
     run_date: str
     status: str
+    extract_rows: int
     batch: DataFrame
     reconciliation: DataFrame | None
     skipped: DataFrame | None
@@ -76,31 +79,32 @@ def published_table(spark: SparkSession, target_root: str, env: str,
 
 
 def reconciliation(spark: SparkSession, tables_dir: str, report: DataFrame,
-                   run_date: str = RUN_DATE, start: str = "rolling_35_day") -> DataFrame:
-    m = AttributionModel(spark, tables_dir, run_date, start)
+                   run_date: str = RUN_DATE, start: str = "rolling_35_day",
+                   end: str | None = None) -> DataFrame:
+    m = AttributionModel(spark, tables_dir, run_date, start, end)
     o = OrderModel(spark, tables_dir)
-    raw = C.raw_monthly_orders(o.t.shop_orders, o.winbacks, o.first_companion, m.start)
+    raw = C.raw_monthly_orders(m.orders, o.winbacks, o.first_companion, m.start)
     return C.reconcile(C.attributed_monthly(report), raw)
 
 
 def run_weekly_attribution(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE,
                            start: str = "rolling_35_day", env: str = "dev",
                            target_root: str | None = None, seed_dir: str | None = None,
-                           until: str = "publish") -> WeeklyRun:
+                           until: str = "publish", end: str | None = None) -> WeeklyRun:
     """Run the weekly job, optionally stopping after the step ``until``.
 
-    ``target_root`` holds the environments' published tables, staged batches
+    ``start`` and ``end`` bound the days of the run. ``target_root`` holds the environments' published tables, staged batches
     and snapshots; ``seed_dir`` names a folder whose ``published_attribution``
     seeds a target that does not exist yet.
     """
     if until not in STEPS:
         raise ValueError(f"unknown step {until!r}; expected one of {STEPS}")
     root = target_root or new_run_root(spark, "weekly_attribution")
-    m = AttributionModel(spark, tables_dir, run_date, start)
-    stats = m.combined.agg(F.count(F.lit(1)).alias("n")).first()
-    if stats["n"] == 0:
+    m = AttributionModel(spark, tables_dir, run_date, start, end)
+    extract_rows = m.combined.count()
+    if extract_rows == 0:
         raise EmptyExtract(f"attribution extract for run {run_date} is empty")
-    run = WeeklyRun(run_date, "ok", batch_of(m.report, run_date), None, None, None, None)
+    run = WeeklyRun(run_date, "ok", extract_rows, batch_of(m.report, run_date), None, None, None, None)
     if until == "extract":
         return run
     run.batch = VersionedTable(spark, f"{root}/{env}/staged_batch/run_date={run_date}").rebuild(
@@ -110,7 +114,7 @@ def run_weekly_attribution(spark: SparkSession, tables_dir: str, run_date: str =
     run.skipped = VersionedTable(spark, f"{root}/{env}/skipped_slices/run_date={run_date}").rebuild(m.skipped)
     if until == "skipped":
         return run
-    recon = C.review_outcomes(reconciliation(spark, tables_dir, run.batch, run_date, start))
+    recon = C.review_outcomes(reconciliation(spark, tables_dir, run.batch, run_date, start, end))
     run.reconciliation = recon
     run.status = "warning" if recon.where("is_discrepancy").limit(1).count() else "ok"
     if until == "reconcile":
@@ -124,9 +128,72 @@ def run_weekly_attribution(spark: SparkSession, tables_dir: str, run_date: str =
     return run
 
 
+def run_with_status(spark: SparkSession, tables_dir: str, run_date: str, target_root: str,
+                    start: str = "rolling_35_day", env: str = "dev", seed_dir: str | None = None,
+                    end: str | None = None) -> WeeklyRun:
+    """Run the weekly job and store one row about it beside the published table.
+
+    A run without an extract leaves its row too, and then fails. Running a date
+    again replaces its row.
+    """
+    run, empty = None, None
+    try:
+        run = run_weekly_attribution(spark, tables_dir, run_date, start, env, target_root, seed_dir, end=end)
+        facts = (run.extract_rows, run.skipped.count(), run.status, run.batch.count(), run.published.count())
+    except EmptyExtract as error:
+        found = published_table(spark, target_root, env, seed_dir or tables_dir).read()
+        empty, facts = error, (0, 0, None, 0, found.count())
+    columns = (("extract_rows", "long"), ("skipped_slices", "long"), ("reconciliation_status", "string"),
+               ("batch_rows", "long"), ("published_rows", "long"))
+    rows = spark.range(1).select(
+        F.lit(run_date).cast("date").alias("run_date"), lookback_start(run_date, start).alias("start_date"),
+        *[F.lit(v).cast(t).alias(c) for (c, t), v in zip(columns, facts)])
+    table = run_status_table(spark, target_root, env)
+    if table.exists():
+        rows = table.read().where(F.col("run_date") != F.lit(run_date).cast("date")).unionByName(rows)
+    table.rebuild(rows)
+    if empty is not None:
+        raise empty
+    return run
+
+
+def run_status_table(spark: SparkSession, target_root: str, env: str) -> VersionedTable:
+    """One row per weekly run: sizes of its extract, batch and published table, and its status."""
+    return VersionedTable(spark, f"{target_root}/{env}/run_status")
+
+
 # --- reports of the job ----------------------------------------------------------
 
 
+def weekly_run_status(spark: SparkSession, tables_dir: str, run_dates: tuple[str, ...] = (
+        "2026-12-28", "2027-01-04", "2027-01-11")) -> DataFrame:
+    """Status rows of weekly runs that publish one after the other into the same table."""
+    root = new_run_root(spark, "weekly_run_status")
+    for run_date in run_dates:
+        with suppress(EmptyExtract):
+            run_with_status(spark, tables_dir, run_date, root)
+    return run_status_table(spark, root, "dev").read()
+
+
+def published_attribution_history(
+        spark: SparkSession, tables_dir: str, runs: tuple[tuple[str, str, str | None], ...] = (
+            ("2026-12-28", "2026-11-23", None), ("2026-12-28", "2026-11-23", None),
+            ("2026-12-29", "2026-10-01", "2026-10-31"))) -> DataFrame:
+    """Every committed version of the published table over ``runs`` (run date, first day, last day).
+
+    Version 0 is the table before the first run. A run without an extract commits none.
+    """
+    root = new_run_root(spark, "attribution_history")
+    versions = [(None, published_table(spark, root, "dev", tables_dir).read())]
+    for run_date, start, end in runs:
+        with suppress(EmptyExtract):
+            run = run_weekly_attribution(spark, tables_dir, run_date, start, target_root=root, end=end)
+            versions.append((run_date, run.published))
+    return reduce(DataFrame.unionByName, [
+        published.select(F.lit(k).cast("int").alias("version"), F.lit(run_date).cast("date").alias("run_date"),
+                         *U.PUBLISHED_COLUMNS) for k, (run_date, published) in enumerate(versions)])
+
+
 def weekly_channel_attribution(spark: SparkSession, tables_dir: str,
                                run_date: str = RUN_DATE) -> DataFrame:
     """Run the weekly job into a fresh target seeded from the folder; returns the batch."""

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from frames import table
 from subtrack.functions import paths as PF
 from subtrack.operators import attribution as A
 from subtrack.operators import paths as P
@@ -98,6 +99,45 @@ def test_path_cleaning_rules(spark):
     assert model["Paid Direct > Email"] == "Paid Email"
 
 
+def _paths(spark, rows):
+    return spark.createDataFrame(
+        [("winback", p, p, DAY, "NA", n, 0) for p, n in rows],
+        "mta_order_type string, unified_attribution_key_touchpoints string, marketing_channel_touchpoints string, "
+        "order_date date, region string, converted long, non_converted long")
+
+
+def _report(spark, rows):
+    cleaned = P.clean_paths(_paths(spark, rows))
+    modelable = P.modelable_paths(cleaned)
+    markov = A.markov_credit(modelable, A.removal_effects(A.transition_matrix(modelable)))
+    return A.attribution_report(markov, A.heuristic_credits(modelable), P.passthrough_buckets(cleaned))
+
+
+def test_modelled_channel_shares_the_row_of_its_bucket(spark):
+    # The double space keeps the last step from being cut, so it is modelled as "Direct".
+    found = {r.unified_attribution_key: r for r in _report(spark, [("Email >  Direct", 2), ("Direct", 3)]).collect()}
+    assert set(found) == {"Email", "Direct", "Missing from tracking"}
+    assert found["Direct"].last_touch_conversions == 5 and found["Direct"].markov_conversions == pytest.approx(4)
+    assert found["Direct"].removal_effects == 1 and found["Missing from tracking"].removal_effects is None
+
+
+def test_channel_revenue_adds_up_to_the_orders(spark):
+    orders = table(spark, "shop_orders", [
+        dict(order_id=k, order_created_date=DAY, unified_region="NA", sales_channel="DTC", order_total=v, currency=c)
+        for k, v, c in ((1, 60.0, "USD"), (2, None, "USD"), (3, 30.0, None))])
+    # Order 1 has two paths and counts once.
+    paths = table(spark, "order_touchpaths", [
+        dict(order_id=k, mta_order_type="winback", unified_attribution_key_touchpoints=p)
+        for k, p in ((1, "A"), (1, "B"), (2, "A"), (3, "Direct"))])
+    revenue = P.slice_revenue(orders, paths, "2026-01-01")
+    assert {(r.currency, r.revenue) for r in revenue.collect()} == {("USD", 60.0), (None, 30.0)}
+    found = {(r.currency, r.unified_attribution_key): r for r in A.channel_revenue(
+        _report(spark, [("A", 2), ("B", 1), ("Direct", 1)]), revenue).collect()}
+    assert found["USD", "A"].markov_revenue == pytest.approx(30) and found[None, "B"].first_touch_revenue == 7.5
+    assert found["USD", "Missing from tracking"].linear_touch_revenue == 0
+    assert sum(r.markov_revenue for r in found.values()) == pytest.approx(90)
+
+
 def test_unsettled_chain_is_an_error(monkeypatch):
     import pandas as pd
 

@@ -43,13 +43,15 @@ def test_touch_window_equals_plain_join(spark, data_dir):
 def test_report_credits_sum_to_conversions(spark, data_dir):
     from subtrack.plans.attribution import AttributionModel
     m = AttributionModel(spark, f"{data_dir}/sf0.01")
-    totals = (m.modelable.groupBy("order_date", "region", "mta_order_type")
+    # A modelled channel may share its row with a passthrough bucket, so whole slices are compared.
+    totals = (m.cleaned.groupBy("order_date", "region", "mta_order_type")
               .agg(F.sum("converted").alias("c")))
-    sums = (m.report.where(F.col("removal_effects").isNotNull())
-            .groupBy("order_date", "region", "mta_order_type")
-            .agg(*[F.sum(c).alias(c) for c in ("markov_conversions", "first_touch_conversions",
-                                                "last_touch_conversions",
-                                                "linear_touch_conversions")]))
+    sums = (m.report.groupBy("order_date", "region", "mta_order_type")
+            .agg(F.count("removal_effects").alias("modelled"), *[F.sum(c).alias(c) for c in (
+                "markov_conversions", "first_touch_conversions", "last_touch_conversions",
+                "linear_touch_conversions")]).where("modelled > 0"))
+    keys = ["order_date", "region", "mta_order_type", "unified_attribution_key"]
+    assert m.report.groupBy(*keys).count().where("count > 1").count() == 0
     rows = sums.join(totals, ["order_date", "region", "mta_order_type"]).collect()
     assert rows
     for r in rows:

@@ -44,6 +44,30 @@ def test_weekly_run_publishes_once_and_reruns_cleanly(spark, data_dir):
     assert VersionedTable(spark, f"{root}/dev/published_attribution").exists()
 
 
+def test_status_rows_of_runs(spark, data_dir):
+    root, tables = _root(spark), f"{data_dir}/sf0.001"
+    run = weekly.run_with_status(spark, tables, "2026-12-28", root)
+    with pytest.raises(weekly.EmptyExtract):
+        weekly.run_with_status(spark, tables, "2031-01-06", root)
+    weekly.run_with_status(spark, tables, "2026-12-28", root)
+    rows = sorted(tuple(map(str, r)) for r in weekly.run_status_table(spark, root, "dev").read().collect())
+    published = str(run.published.count())
+    assert rows == [
+        ("2026-12-28", "2026-11-23", str(run.extract_rows), str(run.skipped.count()), run.status,
+         str(run.batch.count()), published),
+        ("2031-01-06", "2030-12-02", "0", "0", "None", "0", published)]
+
+
+def test_history_keeps_every_version(spark, data_dir):
+    history = weekly.published_attribution_history(spark, f"{data_dir}/sf0.01").cache()
+    version = lambda k: history.where(F.col("version") == k).drop("version", "run_date")
+    assert {(r.version, str(r.run_date)) for r in history.select("version", "run_date").distinct().collect()} == {
+        (0, "None"), (1, "2026-12-28"), (2, "2026-12-28"), (3, "2026-12-29")}
+    assert version(1).exceptAll(version(2)).count() == 0 and version(2).exceptAll(version(1)).count() == 0
+    changed = version(3).exceptAll(version(2)).agg(F.min("order_date"), F.max("order_date")).first()
+    assert str(changed[0]) >= "2026-10-01" and str(changed[1]) <= "2026-10-31"
+
+
 def test_snapshot_round_trip_keeps_na_region(spark, data_dir):
     got = weekly.attribution_snapshot_csv(spark, f"{data_dir}/sf0.01")
     want = weekly.run_weekly_attribution(spark, f"{data_dir}/sf0.01", until="stage").batch

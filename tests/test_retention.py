@@ -127,6 +127,33 @@ def test_islands_do_not_depend_on_row_order(spark):
         assert found == {(1, d("2024-01-01"), d("2024-01-10"), 2000), (2, d("2024-02-01"), d("2024-02-07"), 2000)}
 
 
+def test_cohorts_keep_their_rows_and_can_rise_again(spark):
+    # Made-up customer 4 has no region, starts in January and never comes back.
+    history = _history(spark).union(table(spark, "status_history", [
+        dict(customer_id=4, subscription_id=7, status="ACTIVE", start_date=d("2024-01-02"), end_date=d("2024-01-09"))]))
+    islands = R.subscriber_islands(history)
+    months = R.island_months(islands, _customers(spark), "2024-05-01")
+    found = {(r.cohort_month.month, r.region, r.month.month): (r.months_since_start, r.cohort_size, r.active)
+             for r in R.cohort_retention(islands, months, _customers(spark), "2024-05-01").collect()}
+    january = [(0, 2, 2), (1, 2, 2), (2, 2, 1), (3, 2, 1), (4, 2, 1)]
+    assert [found.pop((1, "NA", m)) for m in range(1, 6)] == january
+    assert [found.pop((1, None, m)) for m in range(1, 6)] == [(k, 1, 0) for k in range(5)]
+    assert found == {(2, "NA", m): (m - 2, 1, 0) for m in range(2, 6)}
+
+
+def test_gap_causes_split_swaps_from_parallel_subscriptions(spark):
+    windows = [(1, 1, "2024-01-01", "2024-03-01"), (1, 2, "2024-02-01", "2024-04-01"), (1, 3, "2024-04-01", None),
+               (2, 4, "2024-02-05", "2024-02-05"), (3, 5, "2024-02-01", None)]
+    history = table(spark, "status_history", [dict(
+        customer_id=c, subscription_id=s, status="ACTIVE", start_date=d(a), end_date=b and d(b)) for c, s, a, b in windows])
+    customers = table(spark, "customer_accounts", [dict(customer_id=1, unified_region="EU"),
+                                                   dict(customer_id=2, unified_region="UK"), dict(customer_id=3)])
+    found = R.retention_gap_causes(history, customers, "2024-01-01", "2024-12-31")
+    assert sorted((r.region, r.month.month, *r[2:]) for r in found.collect()) == [
+        ("EU", 1, 1, 0, 0, 1, 0, 0, 0, 0), ("EU", 2, 0, 0, 0, 1, 0, 0, 1, 0), ("EU", 3, 0, 0, 0, 0, 1, 0, 0, 1),
+        ("EU", 4, 0, 0, 0, 1, 1, 1, 0, 0), ("UK", 2, 1, 1, 1, 0, 0, 0, 0, 0)]
+
+
 def test_region_without_active_days_has_rows_of_zeros(spark):
     history = table(spark, "status_history", [
         dict(customer_id=1, subscription_id=1, status="PAUSED", start_date=d("2024-01-01")),

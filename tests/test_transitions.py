@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from frames import table, ts
+from subtrack.operators import portfolio as P
 from subtrack.operators import sequences as Q
 from subtrack.operators import transitions as X
 
@@ -80,3 +81,21 @@ def test_pending_edit_after_last_order(spark):
     assigned = Q.assign_actions(acts, Q.rank_orders(orders)).collect()[0]
     assert (assigned.order_id_adjusted, assigned.is_order_pending) == (-5, True)
     assert (assigned.prior_order_id, assigned.prior_order_rank_by_customer) == (7, 7)
+
+
+def test_cross_sells_that_change_with_the_definition(spark):
+    flags = P.PORTFOLIO_FLAGS
+
+    def rows(key, held):
+        fields = ", ".join([f"customer_id long, {key} long, is_order_pending boolean"]
+                           + [f"{f} boolean" for f in flags] + [f"{f}_ts timestamp_ntz" for f in flags])
+        return spark.createDataFrame([(1, o, False, *[f in h for f in flags], *[h.get(f) for f in flags])
+                                      for o, h in held], fields)
+
+    early, late = ts("2024-09-01 10:00:00"), ts("2024-09-02 10:00:00")
+    old = rows("order_id_adjusted", [(1, {flags[0]: early, flags[1]: None}), (1, {flags[0]: late}), (2, {flags[2]: early})])
+    new = rows("order_id", [(1, {flags[0]: late, flags[1]: early}), (3, {flags[3]: None})])
+    found = {(r.order_id, r.cross_sell): (r.transition_ts, r.portfolio_ts, r.change)
+             for r in P.cross_sell_changes(old, new).collect()}
+    assert found == {(1, flags[0]): (late, late, "same"), (1, flags[1]): (None, early, "retimed"),
+                     (2, flags[2]): (early, None, "dropped"), (3, flags[3]): (None, None, "new")}
