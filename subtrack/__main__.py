@@ -1,7 +1,7 @@
 """Command-line entry points for the scheduled jobs.
 
     python -m subtrack weekly --tables DIR --run-date 2026-12-28 [--start rolling_35_day|DATE]
-                              --target-root DIR [--env dev|prod]
+                              [--end DATE] --target-root DIR [--env dev|prod]
     python -m subtrack transitions --tables DIR [--out DIR]
     python -m subtrack last-touch --tables DIR [--out DIR]
     python -m subtrack portfolio --tables DIR [--out DIR]
@@ -28,6 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     w.add_argument("--tables", required=True)
     w.add_argument("--run-date", required=True)
     w.add_argument("--start", default="rolling_35_day")
+    w.add_argument("--end", help="last day of the run, for backfills")
     w.add_argument("--env", default="dev", choices=weekly.ENVIRONMENTS)
     w.add_argument("--target-root", required=True)
     for name in ("transitions", "last-touch", "portfolio", "retention"):
@@ -37,8 +38,8 @@ def main(argv: list[str] | None = None) -> int:
     args = p.parse_args(argv)
     spark = configure(SparkSession.builder.getOrCreate())
     if args.job == "weekly":
-        run = weekly.run_weekly_attribution(spark, args.tables, args.run_date, args.start,
-                                            args.env, args.target_root)
+        run = weekly.run_with_status(spark, args.tables, args.run_date, args.target_root,
+                                     args.start, args.env, end=args.end)
         print(f"run {run.run_date}: status {run.status}, snapshot {run.snapshot}")
         for row in run.reconciliation.select("line").collect():
             print(row.line)
