@@ -2,12 +2,11 @@
 
 Distinct lines are stored once, dealt by a hash. Each gets a MinHash signature from its
 character shingles; lines that agree in a whole band of the signature are candidates.
-Within a band, every line is compared with the first one and with its neighbour in the
-order of another band, which differs from band to band. So the number of comparisons
-grows with the lines, however many variants of one line there are. Pairs whose signatures
-agree in less than half of their elements are left out. The others are verified by the
-exact Jaccard similarity of their shingles, and a distributed union-find joins the
-verified links. Everything is plain DataFrame work.
+Within a band, every line is first compared with two others, which joins most variants of
+a line at little cost. Then all pairs of a band that are not joined yet are compared, so
+that lines made from one template find their partners. Sketches rule out most unlike pairs;
+the others are verified by the exact Jaccard similarity of their shingles, and a distributed
+union-find joins the verified links. Everything is plain DataFrame work.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ SHINGLE_CHARS = 8
 SIMILARITY = 0.8
 BANDS = 8
 BAND_ROWS = 3
+SKETCH_WORDS = 16
 #: Odd multiplier whose multiples spread the targets of the signature over all 64-bit values.
 _SPREAD = 0x9E3779B97F4A7C15
 
@@ -94,30 +94,91 @@ def _agreeing(a: Column, b: Column) -> Column:
     return F.lit(BANDS * BAND_ROWS) - sum(unequal(f"w{i}") for i in range(BANDS * BAND_ROWS // 8))
 
 
-def candidates(lines: DataFrame, size: int = SHINGLE_CHARS) -> DataFrame:
-    """Pairs (a, b) of ``lines`` that share a band and agree in half of their signatures.
+def shared_bands(lines: DataFrame, size: int = SHINGLE_CHARS) -> DataFrame:
+    """Every band that several of ``lines`` share, with each of them: (key, line, before, first, sharing).
 
-    Of two lines with a similarity of 0.8, fewer than one pair in a thousand agrees in less than half.
+    ``before`` and ``first`` are two of the other lines, ``sharing`` is the number of all.
     """
     bands = signatures(lines, size).select(
         F.struct("name", "marks").alias("line"), F.posexplode("bands").alias("band", "key"), F.col("bands").alias("all"))
     bands = bands.select("line", "key", F.get("all", (F.col("band") + 1) % BANDS).alias("next"))
     order = Window.partitionBy("key").orderBy("next", "line.name")
-    near = bands.select("line", F.lag("line").over(order).alias("before"), F.first("line").over(order).alias("first"))
-    pairs = near.where("before is not null").select("line", F.explode(F.array_distinct(F.array("before", "first"))).alias("other"))
+    return bands.select("key", "line", F.lag("line").over(order).alias("before"), F.first("line").over(order).alias("first"),
+                        F.count("*").over(Window.partitionBy("key")).alias("sharing")).where("sharing > 1")
+
+
+def sketches(lines: DataFrame, size: int = SHINGLE_CHARS) -> DataFrame:
+    """Each of ``lines`` (name, units) as (name, sketch): its number of shingles, and bits that each of them flips."""
+    parts = lines.select("name", "units", F.explode(_starts(F.col("units"), size)).alias("at"))
+    hashed = parts.select("name", _shingle_hash(F.col("units"), F.col("at"), size).alias("hash")).distinct()
+    word, bit = F.col("hash").bitwiseAND(F.lit(SKETCH_WORDS - 1)), F.expr("shiftleft(1L, int(shiftrightunsigned(hash, 8) & 63))")
+    made = hashed.groupBy("name").agg(F.count("*").alias("n"), *[
+        F.bit_xor(F.when(word == k, bit).otherwise(F.lit(0))).alias(f"w{k}") for k in range(SKETCH_WORDS)])
+    return made.select("name", F.struct("n", *[f"w{k}" for k in range(SKETCH_WORDS)]).alias("sketch"))
+
+
+def _possible(a: Column, b: Column, least: float) -> Column:
+    """False only if two sketches prove a similarity below ``least``: each unequal bit is a shingle of one line only."""
+    unequal = sum(F.bit_count(a[f"w{k}"].bitwiseXOR(b[f"w{k}"])) for k in range(SKETCH_WORDS))
+    return unequal <= (a["n"] + b["n"]) * ((1 - least) / (1 + least)) + 1e-6
+
+
+def near_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each line with two others of its band, which are all pairs of up to three lines.
+
+    Pairs that agree in less than half of their signatures are left out. Of two lines with
+    a similarity of 0.8, fewer than one pair in a thousand does.
+    """
+    pairs = shared.where("before is not null").select("line", F.explode(F.array_distinct(F.array("before", "first"))).alias("other"))
     close = pairs.where(_agreeing(F.col("line")["marks"], F.col("other")["marks"]) >= BANDS * BAND_ROWS // 2)
     return close.select(F.greatest("line.name", "other.name").alias("a"), F.least("line.name", "other.name").alias("b")).distinct()
 
 
-def similar_lines(lines: DataFrame, size: int = SHINGLE_CHARS, least: float = SIMILARITY) -> DataFrame:
-    """Verified links (a, b) between distinct ``lines`` (name, units)."""
-    pairs = stored(candidates(lines, size), "line-pairs")
+def pairs_between(shared: DataFrame, groups: DataFrame, drawn: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """All pairs (a, b) that share a band and lie in different components of ``groups`` (node, component).
+
+    Only pairs whose sketches in ``drawn`` rule out a similarity of ``least`` are left out.
+    The lines of the component that is most frequent in a band are not paired among
+    themselves, so that a band full of variants of one line costs little.
+    """
+    lines = (shared.where("sharing > 3").select("key", F.col("line.name").alias("name")).join(drawn, "name")
+             .join(groups.withColumnRenamed("node", "name"), "name", "left")
+             .select("key", "name", F.coalesce("component", "name").alias("component"), "sketch"))
+    main = lines.groupBy("key", "component").count().groupBy("key").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"))
+    lines = stored(lines.join(main, "key").withColumn("main", F.col("component") == F.col("main")), "band-lines")
+    one, other = lines.where("not main").alias("one"), lines.alias("other")
+    return one.join(other, F.expr("one.key = other.key and one.component != other.component"
+                                  " and (other.main or one.name > other.name)")
+                    & _possible(F.col("one.sketch"), F.col("other.sketch"), least)).select(
+        F.greatest("one.name", "other.name").alias("a"), F.least("one.name", "other.name").alias("b")).distinct()
+
+
+def verified(pairs: DataFrame, lines: DataFrame, size: int = SHINGLE_CHARS, least: float = SIMILARITY) -> DataFrame:
+    """Those of ``pairs`` (a, b) of ``lines`` (name, units) whose exact similarity is at least ``least``."""
     sets = lines.join(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "name"), "name", "left_semi")
     of = lambda side: sets.select(F.col("name").alias(side), F.col("units").alias(f"units_{side}"))
     found = pairs.join(of("a"), "a").join(of("b"), "b")
     return with_similarity(found, "units_a", "units_b", size).where(F.col("similarity") >= least).select("a", "b")
 
 
+def line_groups(lines: DataFrame, size: int = SHINGLE_CHARS, least: float = SIMILARITY) -> DataFrame:
+    """Components (node, component) of distinct ``lines`` (name, units) under all verified links within bands.
+
+    Few comparisons join most variants of a line. Then all pairs not yet joined are compared.
+    """
+    shared = stored(shared_bands(lines, size), "shared-bands")
+    names = shared.select("line.name").distinct()
+    drawn = stored(sketches(lines.join(names, "name", "left_semi"), size), "line-sketches")
+    of = lambda side: drawn.select(F.col("name").alias(side), F.col("sketch").alias(f"sketch_{side}"))
+    near = near_pairs(shared).join(of("a"), "a").join(of("b"), "b")
+    near = stored(near.where(_possible(F.col("sketch_a"), F.col("sketch_b"), least)).select("a", "b"), "line-pairs")
+    groups = connected_components(verified(near, lines, size, least))
+    rest = stored(pairs_between(shared, groups, drawn, least).join(near, ["a", "b"], "left_anti"), "line-pairs")
+    links = verified(rest, lines, size, least)
+    return connected_components(links.union(groups.select("node", "component")))
+
+
 def deduplicated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE_CHARS,
                        least: float = SIMILARITY) -> DataFrame:
     """Every line of ``docs`` as (key, line_no, component, kept).
@@ -135,7 +196,7 @@ def deduplicated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     (named.where("name is not null").groupBy("name").agg(F.min("line").alias("line"))
      .select("name", units(F.col("line")).alias("units")).write
      .option("compression", "zstd").bucketBy(buckets, "name").saveAsTable(table))
-    groups = connected_components(similar_lines(spark.table(table), size, least)).withColumnRenamed("node", "name")
+    groups = line_groups(spark.table(table), size, least).withColumnRenamed("node", "name")
     placed = named.select("key", "line_no", "name").join(groups, "name", "left").select(
         "key", "line_no", F.coalesce("component", "name").alias("component"))
     placed = stored(placed, "placed-lines")
