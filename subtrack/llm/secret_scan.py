@@ -25,7 +25,7 @@ CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 CLASSES = ((r"^[0-9]+$", 3.2), (r"^[0-9A-Fa-f]+$", 3.0), (r"^([a-z]+|[A-Z]+)$", 4.1), (r"^[A-Za-z_-]+$", 4.1), (r"", 3.8))
 #: Strings that look random and are not secret: UUIDs, documentation samples, alphabets, rulers.
 ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"(?i)example|sample|dummy|placeholder",
-           r"(?i)abcdefgh|01234567|12345678", r"^[-_=+/]+|[-_=+/]{4}")
+           r"(?i)abcdefgh|01234567|12345678", r"^[-_=+/]+$|[-_=+/]{4}")
 
 
 def _located(text: Column, pattern: str, group: int = 0) -> Column:
