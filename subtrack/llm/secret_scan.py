@@ -21,11 +21,14 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
 CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
-#: Character classes, first match decides, with the entropy in bits that a window of random ones exceeds.
-CLASSES = ((r"^[0-9]+$", 3.2), (r"^[0-9A-Fa-f]+$", 3.0), (r"^([a-z]+|[A-Z]+)$", 4.1), (r"^[A-Za-z_-]+$", 4.1), (r"", 3.8))
-#: Strings that look random and are not secret: UUIDs, documentation samples, alphabets, rulers.
+#: Character classes, first match decides, with the entropy in bits that 95 % of the windows of random ones reach.
+CLASSES = ((r"^[0-9]+$", 2.64), (r"^[0-9A-Fa-f]+$", 3.0), (r"^([a-z]+|[A-Z]+)$", 3.38), (r"^([a-z0-9]+|[A-Z0-9]+)$", 3.48),
+           (r"^[A-Za-z_-]+$", 3.68), (r"", 3.78))
+#: Strings that look random and are not secret: UUIDs, documentation samples, alphabets, rulers, and names or
+#: paths made of words, which are told from random letters by their capitals and the length of their parts.
 ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"(?i)example|sample|dummy|placeholder",
-           r"(?i)abcdefgh|01234567|12345678", r"^[-_=+/]+$|[-_=+/]{4}")
+           r"(?i)abcdefgh|01234567|12345678", r"^[-_=+/]+$|[-_=+/]{4}",
+           r"^[-_=+/]*(?:(?:[A-Z]{1,15}|[a-z]{0,15}(?:[A-Z][a-z]{2,15})*+)(?:[-_=+/]+|$))++$")
 
 
 def _located(text: Column, pattern: str, group: int = 0) -> Column:
