@@ -47,7 +47,7 @@ def anchors(text: np.ndarray, ends: np.ndarray, passage: int = PASSAGE_BYTES) ->
     """Positions and hashes of the anchors of all windows of ``passage`` bytes within each text."""
     width = passage - ANCHOR_BYTES + 1
     places, hashes = [], []
-    for a in range(0, len(text) - passage + 1, _BLOCK):
+    for a in range(0, len(text) - ANCHOR_BYTES + 1, _BLOCK):
         left = max(a - width + 1, 0)
         part = text[left:a + _BLOCK + passage - 1]
         if len(part) < passage:
