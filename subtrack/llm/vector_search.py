@@ -23,7 +23,8 @@ NEIGHBOURS = 5
 SHARD_ROWS = 8192
 LEAF_ROWS = 128
 QUERY_BLOCK = 4096
-_NO_SCORE, _NO_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+#: The lowest score whose negative fits 64 bits, too.
+_NO_SCORE, _NO_ID = np.iinfo(np.int64).min + 1, np.iinfo(np.int64).max
 
 
 class Tree:
@@ -74,7 +75,7 @@ class Tree:
             good = np.flatnonzero((here >= scores[-1]) & (self.ids[a:b] != query_id))
             if len(good):
                 every, ids = np.concatenate([scores, here[good]]), np.concatenate([found, self.ids[a:b][good]])
-                top = np.lexsort((ids, -every.astype(np.float64) if every[0] == _NO_SCORE else -every))[:len(scores)]
+                top = np.lexsort((ids, -every))[:len(scores)]
                 scores[:], found[:] = every[top], ids[top]
 
 
