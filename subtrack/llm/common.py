@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +51,21 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text, ends - ends[0]
 
 
+def found_in_blocks(pattern: re.Pattern[bytes], text: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """All matches of ``pattern``, a run of one class of bytes, in lists of about ``size`` bytes of text each.
+
+    However long a text is, only one list is in memory. A match is never cut: a block
+    ends where its last match does.
+    """
+    at = 0
+    while at < len(text):
+        end = at + size
+        if end < len(text) and (last := pattern.match(text, end)):
+            end = last.end()
+        yield pattern.findall(text, at, end)
+        at = end
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Components of an undirected graph: ``links`` (a, b) gives (node, component).
 
