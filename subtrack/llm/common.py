@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,18 +50,29 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text, ends - ends[0]
 
 
-def found_in_blocks(pattern: re.Pattern[bytes], text: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
-    """All matches of ``pattern``, a run of one class of bytes, in lists of about ``size`` bytes of text each.
+def byte_classes(kept: Iterable[int]) -> bytes:
+    """Table for ``words_in_blocks``: bytes of ``kept`` make words, ASCII letters in lower case, all others part them."""
+    kept = set(kept)
+    return bytes(c if c in kept else 32 for c in range(256)).lower()
 
-    However long a text is, only one list is in memory. A match is never cut: a block
-    ends where its last match does.
+
+def words_in_blocks(text: bytes, classes: bytes | None = None, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """All words of ``text`` in lists of about ``size`` bytes of text each, so that long texts take little memory.
+
+    Words are parted by ASCII white space, and by what ``classes`` from ``byte_classes`` adds.
     """
     at = 0
     while at < len(text):
-        end = at + size
-        if end < len(text) and (last := pattern.match(text, end)):
-            end = last.end()
-        yield pattern.findall(text, at, end)
+        block, end = text[at:at + size], at + size
+        while end < len(text) and not (tail := text[end:end + 1]).isspace():  # no word is cut
+            if classes and classes[tail[0]] == 32:
+                break
+            stop = end + 4096
+            more = text[end:stop]
+            parted = (more.translate(classes) if classes else more).split(None, 1)[0]
+            block += more[:len(parted)]
+            end += len(parted)
+        yield (block.translate(classes) if classes else block).split()
         at = end
 
 

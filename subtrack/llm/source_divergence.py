@@ -13,7 +13,6 @@ only the first are opened to put their terms in order.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -22,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subtrack.llm.common import found_in_blocks, stored, text_bytes
+from subtrack.llm.common import byte_classes, stored, text_bytes, words_in_blocks
 
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 UNIT = 1_000_000_000
-_TERM = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+#: Terms have ASCII letters and everything beyond ASCII.
+_CLASSES = byte_classes([*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", *range(128, 256)])
 _HELD_TERMS = 1 << 19
 _BLOCK = 1 << 16
 
@@ -50,7 +50,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
             for group, a, b in zip(groups, ends[:-1], ends[1:]):
                 n, docs = held.setdefault(group, (Counter(), Counter()))
                 here: set[bytes] = set()
-                for terms in found_in_blocks(_TERM, data[a:b].tobytes().lower()):
+                for terms in words_in_blocks(data[a:b].tobytes(), _CLASSES):
                     n.update(terms)
                     here.update(terms)
                 docs.update(here)

@@ -7,14 +7,14 @@ the weights and taking the highest sums draws documents without replacement, eac
 chance in proportion to the exponential of its weight.
 
 Weights are sums over bit planes. Plane k of a document has one bit for each bucket: bit k
-of how often the document has it. The gains are sliced alike, gains and losses apart. The
+of how often the document has it. The gains are sliced alike, as signed numbers. The
 buckets that two planes have in common are counted by AND and a population count, and
-count for the product of the planes' powers of two, so that the sums are exact.
+count for the product of the planes' powers of two, so that the sums are exact. The highest
+plane of the gains is the sign and counts against the others.
 """
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -23,14 +23,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subtrack.llm.common import found_in_blocks, stored, text_bytes
+from subtrack.llm.common import byte_classes, stored, text_bytes, words_in_blocks
 
 BUCKETS = 10_000
 RUN_WORDS = 1
 LEAST_WORDS = 20
 PERCENT = 10
 SEED = 2024
-_WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+#: Words have ASCII letters and digits and everything beyond ASCII.
+_CLASSES = byte_classes([*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", *range(128, 256)])
 #: Buckets and empty places, so that a plane fills whole 64-bit numbers.
 _PLACES = -(-BUCKETS // 64) * 64
 
@@ -38,7 +39,7 @@ _PLACES = -(-BUCKETS // 64) * 64
 def bucket_counts(text: bytes, run_words: int = RUN_WORDS) -> tuple[int, np.ndarray]:
     """Number of words, and how often each bucket occurs among all runs of 1 to ``run_words`` words."""
     counts, before, n_words = np.zeros(_PLACES, np.int64), [], 0
-    for found in found_in_blocks(_WORD, text.lower()):
+    for found in words_in_blocks(text, _CLASSES):
         n_words += len(found)
         words = before + found
         for n in range(1, run_words + 1):
@@ -50,22 +51,24 @@ def bucket_counts(text: bytes, run_words: int = RUN_WORDS) -> tuple[int, np.ndar
     return n_words, counts
 
 
-def bit_planes(values: np.ndarray) -> np.ndarray:
-    """Whole numbers from 0 as planes of bits, lowest first, 64 places to a number."""
-    highest = int(values.max())
-    values = values.astype(np.min_scalar_type(highest))
-    planes = [np.packbits(values & values.dtype.type(1 << k)) for k in range(highest.bit_length())]
-    return np.array(planes, np.uint8).reshape(-1, _PLACES // 8).view(np.uint64)
+def bit_planes(values: np.ndarray, planes: int) -> np.ndarray:
+    """The lowest ``planes`` bits of whole numbers, lowest plane first, 64 places to a number."""
+    values = values.astype(f"u{next(size for size in (1, 2, 4, 8) if planes <= 8 * size)}")
+    made = [np.packbits(values & values.dtype.type(1 << k)) for k in range(planes)]
+    return np.array(made, np.uint8).reshape(-1, _PLACES // 8).view(np.uint64)
 
 
-def sliced_sum(counts: np.ndarray, gains: tuple[np.ndarray, np.ndarray]) -> int:
-    """Sum of ``counts`` times gains, given as the planes of the positive and of the negative ones."""
-    planes = bit_planes(counts)
-    total = 0
-    for sign, sliced in zip((1, -1), gains):
-        common = np.bitwise_count(planes[:, None] & sliced).sum(axis=2, dtype=np.int64)
-        total += sign * int((common << (np.arange(len(planes))[:, None] + np.arange(len(sliced)))).sum())
-    return total
+def gain_planes(gains: np.ndarray) -> np.ndarray:
+    """Signed whole numbers as planes, the last of which is the sign."""
+    return bit_planes(np.pad(gains, (0, _PLACES - len(gains))), int(np.abs(gains).max()).bit_length() + 1)
+
+
+def sliced_sum(counts: np.ndarray, gains: np.ndarray) -> int:
+    """Sum of ``counts`` times gains, the latter in ``gain_planes``."""
+    planes = bit_planes(counts, int(counts.max()).bit_length())
+    common = np.bitwise_count(planes[:, None] & gains).sum(axis=2, dtype=np.int64)
+    common[:, -1] *= -1
+    return int((common << (np.arange(len(planes))[:, None] + np.arange(len(gains)))).sum())
 
 
 def bucket_totals(texts: DataFrame, run_words: int = RUN_WORDS) -> np.ndarray:
@@ -113,8 +116,7 @@ def draw_like(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     gains = bucket_gains(bucket_totals(rows.select("text"), run_words),
                          bucket_totals(target.select(F.col(target_text).alias("text")), run_words))
-    gains = np.concatenate([gains, np.zeros(_PLACES - BUCKETS, np.int64)])
-    sliced = spark.sparkContext.broadcast((bit_planes(np.maximum(gains, 0)), bit_planes(np.maximum(-gains, 0))))
+    sliced = spark.sparkContext.broadcast(gain_planes(gains))
 
     @F.arrow_udf("struct<n_words:bigint,n_features:bigint,weight:bigint>")
     def weighed(column: pa.Array) -> pa.Array:

@@ -12,8 +12,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from subtrack.llm import source_divergence, target_sampling
-from subtrack.llm.common import found_in_blocks
+from pyspark.sql import functions as F
+
+from subtrack.llm import language_model, source_divergence, target_sampling
+from subtrack.llm.common import byte_classes, words_in_blocks
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
@@ -23,10 +25,12 @@ def _ascii_lower(text: str | None) -> str:
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
-def test_blocks_never_cut_a_match():
-    text = b"ab  cde f " * 7 + b"x" * 40
-    for size in range(1, 50):
-        assert sum(found_in_blocks(re.compile(rb"[a-z]+"), text, size), []) == re.findall(rb"[a-z]+", text)
+def test_blocks_never_cut_a_word():
+    text = b"ab \t Cde.f " * 7 + b"X" * 40 + b"\n" + "é".encode() * 3000
+    classes = byte_classes([*b"abcdefXC", *range(128, 256)])
+    for size in [*range(1, 50), 5000]:
+        assert sum(words_in_blocks(text, None, size), []) == text.split()
+        assert sum(words_in_blocks(text, classes, size), []) == re.findall(rb"[a-z\x80-\xff]+", text.lower())
 
 
 @pytest.mark.parametrize("run_words", [1, 3])
@@ -36,12 +40,11 @@ def test_bucket_counts_and_sliced_sums(run_words, monkeypatch):
     words = WORD.findall(_ascii_lower(text))
     runs = [" ".join(words[k:k + n]) for n in range(1, run_words + 1) for k in range(len(words) - n + 1)]
     want = Counter(zlib.crc32(run.encode()) % 10000 for run in runs)
-    monkeypatch.setattr(target_sampling, "found_in_blocks", lambda p, t: found_in_blocks(p, t, 100))
+    monkeypatch.setattr(target_sampling, "words_in_blocks", lambda t, c: words_in_blocks(t, c, 100))
     n_words, counts = target_sampling.bucket_counts(text.encode(), run_words)
     assert n_words == len(words) and {k: n for k, n in enumerate(counts) if n} == want
     gains = np.array([rng.randint(-9000, 9000) for _ in counts])
-    sliced = target_sampling.bit_planes(np.maximum(gains, 0)), target_sampling.bit_planes(np.maximum(-gains, 0))
-    assert target_sampling.sliced_sum(counts, sliced) == int((counts * gains).sum())
+    assert target_sampling.sliced_sum(counts, target_sampling.gain_planes(gains)) == int((counts * gains).sum())
 
 
 def test_documents_like_a_target(spark):
@@ -106,3 +109,52 @@ def test_source_divergence(spark):
         found = source_divergence.source_divergence(docs, least_documents=least, top=top)
         assert {tuple(r) for r in found.collect()} == _plain_divergence(rows, least, top)
     assert source_divergence.source_divergence(docs.limit(0)).count() == 0
+
+
+def _sequences(rng, n):
+    """Made-up texts in which the next word mostly depends on the last one."""
+    words = [f"w{k}" for k in range(1500)]
+    texts = []
+    for _ in range(n):
+        text = [rng.choice(words)]
+        for _ in range(rng.randint(0, 60)):
+            text.append(words[int(text[-1][1:]) * 7 % 1500] if rng.random() < 0.8 else rng.choice(words))
+        texts.append(" ".join(text))
+    return texts
+
+
+def test_scores_of_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "KNOWN_WORDS", 1200)
+    rng = random.Random(4)
+    texts = [*_sequences(rng, 700), None, "", "W1\x0bw2\u00a0w3 new", "long" * 30 + " x", "a b " * 200_000]
+    rows = list(enumerate(texts)) + [(3, texts[3]), (None, "w1 w2")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, score string")
+    found = language_model.score_texts(docs, F.col("doc_id") % 5 != 0).collect()
+
+    tokens = lambda text: [*re.findall(r"[^\x20\x09-\x0D]+", _ascii_lower(text)), None]
+    counts = Counter(t for k, text in rows if k is not None and k % 5 for t in tokens(text))
+    size = counts.total() + len(counts) + 1
+    want = [(k, len(t := tokens(text)), sum(counts[w] > 0 for w in t), counts.total(),
+             sum(math.log10((counts[w] + 1) / size) for w in t)) for k, text in rows]
+    order = lambda r: (r[0] is None, r[0], r[1])
+    for row, plain in zip(sorted(map(tuple, found), key=order), sorted(want, key=order), strict=True):
+        assert row[:4] == plain[:4] and row[4] == pytest.approx(plain[4])
+        assert row[5] < 0
+    nothing = language_model.score_texts(docs.limit(1), F.lit(False)).first()
+    assert nothing.train_tokens == nothing.base_score == nothing.n_known == 0 and nothing.score <= 0
+    assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_model_learns_sequences_and_its_chances_add_up(spark):
+    texts = _sequences(random.Random(6), 4000)
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    counts = language_model.word_counts(docs.where("key >= 400"))
+    model = language_model.train(docs.where("key >= 400"), counts)
+    n, known, score, others = model.score([t.encode() for t in texts[:400]])
+    base = known.sum() - n.sum() * math.log10(model.tokens + model.kinds + 1)
+    assert not any(others) and score.sum() > base + 0.3 * n.sum()
+    ids = np.arange(len(model.words) + 1)
+    chance = np.where((ids == 0) | (ids > language_model.PREDICTED), np.append(0, model.counts)[ids] + 1, model.tail_size) / model.tail_size
+    for at, rows, bias, outcome in model.steps(np.full((2, len(ids)), 5), ids):
+        chance[at] *= model.chances(rows, bias)[np.arange(len(outcome)), outcome]
+    assert chance.sum() == pytest.approx(1, abs=1e-4)
