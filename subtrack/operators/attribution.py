@@ -261,23 +261,26 @@ def channel_revenue(report: DataFrame, revenue: DataFrame) -> DataFrame:
 
 
 def skipped_slices(cleaned: DataFrame, modelable: DataFrame, report: DataFrame) -> DataFrame:
-    """Slices present in the cleaned extract with no modelled rows, and why.
+    """Slices present in the cleaned extract with no modelled rows, why, and their conversions.
 
     The three slice sets are unioned and grouped (NULL keys group together),
     which avoids null-safe joins between frames of one lineage.
     """
     keys = list(SLICE)
-    u = (cleaned.select(*keys, F.lit(0).alias("_src"))
+    none = F.lit(None).cast("long").alias("converted")
+    u = (cleaned.select(*keys, F.lit(0).alias("_src"), "converted")
          .unionByName(report.where(F.col("removal_effects").isNotNull())
-                      .select(*keys, F.lit(1).alias("_src")))
-         .unionByName(modelable.select(*keys, F.lit(2).alias("_src"))))
+                      .select(*keys, F.lit(1).alias("_src"), none))
+         .unionByName(modelable.select(*keys, F.lit(2).alias("_src"), none)))
     g = u.groupBy(*keys).agg(F.bool_or(F.col("_src") == 0).alias("_present"),
                              F.bool_or(F.col("_src") == 1).alias("_modelled"),
-                             F.bool_or(F.col("_src") == 2).alias("_paths"))
+                             F.bool_or(F.col("_src") == 2).alias("_paths"),
+                             F.sum("converted").alias("converted"))
     reason = (F.when(F.col("region").isNull(), F.lit("null_region"))
               .when(~F.col("_paths"), F.lit("no_modelable_paths"))
               .otherwise(F.lit("no_conversions")))
-    return g.where(F.col("_present") & ~F.col("_modelled")).select(*keys, reason.alias("reason"))
+    return g.where(F.col("_present") & ~F.col("_modelled")).select(
+        *keys, reason.alias("reason"), "converted")
 
 
 def _simulate(pdf: pd.DataFrame, journeys: int, seed: int) -> pd.DataFrame:

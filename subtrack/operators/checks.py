@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subtrack.operators import paths as P
+
 RECON_KEYS = ("mta_order_type", "year", "month")
 TOLERANCE = 1e-6
 
 
+def _typed_orders(winbacks: DataFrame, first_companion: DataFrame) -> DataFrame:
+    """Winback orders and first companion orders; one order can be both."""
+    return (winbacks.where("is_winback").select("order_id", F.lit("winback").alias("mta_order_type"))
+            .unionByName(first_companion.select("order_id", F.lit("companion").alias("mta_order_type"))))
+
+
 def raw_monthly_orders(orders: DataFrame, winbacks: DataFrame, first_companion: DataFrame,
                        start, region: str = "NA", sales_channel: str = "DTC") -> DataFrame:
     """Distinct raw winback and first-companion orders per type and month.
@@ -19,15 +27,41 @@ def raw_monthly_orders(orders: DataFrame, winbacks: DataFrame, first_companion:
                       & (F.col("unified_region") == region)
                       & (F.col("sales_channel") == sales_channel))
          .select("order_id", "order_created_date"))
-    typed = (winbacks.where("is_winback").select("order_id", F.lit("winback").alias("t"))
-             .unionByName(first_companion.select("order_id", F.lit("companion").alias("t"))))
-    j = o.join(typed, "order_id", "inner")
-    return (j.groupBy(F.col("t").alias("mta_order_type"),
+    j = o.join(_typed_orders(winbacks, first_companion), "order_id", "inner")
+    return (j.groupBy("mta_order_type",
                       F.year("order_created_date").alias("year"),
                       F.month("order_created_date").alias("month"))
             .agg(F.count_distinct("order_id").cast("long").alias("raw_orders")))
 
 
+def gap_orders(orders: DataFrame, winbacks: DataFrame, first_companion: DataFrame, order_paths: DataFrame,
+               start, region: str = "NA", sales_channel: str = P.SALES_CHANNEL) -> DataFrame:
+    """Orders that attribution counts more or less often than the raw order count does.
+
+    One row per order and order type. An order counts once for each of its distinct paths
+    in attribution, and once in the raw count if it is a winback or first companion order.
+    ``cause`` tells why the two differ: the order is no such order, has several paths, has
+    its path under another order type, or has no path.
+    """
+    keys = ("order_id", "mta_order_type", "order_date")
+    scope = orders.where((F.col("order_created_date") >= start) & (F.col("unified_region") == region)
+                         & (F.col("sales_channel") == sales_channel))
+    raw = (scope.select("order_id", F.col("order_created_date").alias("order_date"))
+           .join(_typed_orders(winbacks, first_companion), "order_id")
+           .select(*keys, F.lit(1).alias("raw"), F.lit(None).alias("path")))
+    attributed = P.converting_orders(scope, order_paths, start).select(
+        *keys, F.lit(0), F.struct(P.KEY_PATH, P.CHANNEL_PATH))
+    counts = raw.union(attributed).groupBy(*keys).agg(
+        F.max("raw").cast("long").alias("raw_orders"), F.count_distinct("path").alias("attributed"))
+    gaps = counts.where("raw_orders != attributed")
+    known = order_paths.select("order_id", F.lit(True).alias("_known")).distinct()
+    cause = (F.when(F.col("raw_orders") == 0, "not_raw").when(F.col("attributed") > 1, "several_paths")
+             .when(F.col("_known"), "other_type").otherwise("no_path"))
+    return gaps.join(known, "order_id", "left").select(
+        *keys, "raw_orders", "attributed", (F.col("attributed") - F.col("raw_orders")).alias("difference"),
+        cause.alias("cause"))
+
+
 def attributed_monthly(report: DataFrame, region: str = "NA") -> DataFrame:
     """Markov conversions of one region per type and month, passthrough rows included."""
     return (report.where(F.col("region") == region)

@@ -60,19 +60,24 @@ def _bucket(ts: Column, days: int) -> Column:
 
 def range_join_touches(windows: DataFrame, touches: DataFrame, lo: str, hi: str,
                        bucket_days: int = BUCKET_DAYS,
-                       touch_cols: tuple[str, ...] = TOUCH_COLUMNS) -> DataFrame:
+                       touch_cols: tuple[str, ...] = TOUCH_COLUMNS,
+                       open_start: bool = False) -> DataFrame:
     """Pair each window row ``(person_id, lo, hi, ...)`` with touches in ``(lo, hi]``.
 
-    ``lo`` NULL means no lower bound. Windows are expanded over time buckets
+    With ``open_start`` a NULL ``lo`` means no lower bound, which takes a look at the earliest
+    touch; otherwise such a window is empty. Windows are expanded over time buckets
     so the equi-join key is (person_id, bucket); the exact bounds are then
     applied as a residual filter. ``touch_cols`` are the touch columns kept
     (they must include ``person_id`` and ``event_occurred_ts``).
     """
     t = touches.select(*touch_cols).withColumn("_b", _bucket(F.col("event_occurred_ts"),
                                                                bucket_days))
-    earliest = touches.select(F.min("event_occurred_ts")).scalar()
-    lo_eff = F.coalesce(F.col(lo), earliest)
-    w = (windows.where(F.col(hi).isNotNull() & (F.col(lo).isNull() | (F.col(lo) < F.col(hi))))
+    if open_start:
+        lo_eff = F.coalesce(F.col(lo), touches.select(F.min("event_occurred_ts")).scalar())
+        bounded = F.col(lo).isNull() | (F.col(lo) < F.col(hi))
+    else:
+        lo_eff, bounded = F.col(lo), F.col(lo) < F.col(hi)
+    w = (windows.where(F.col(hi).isNotNull() & bounded)
          .withColumn("_b", F.explode(F.sequence(_bucket(F.least(lo_eff, F.col(hi)), bucket_days),
                                                 _bucket(F.col(hi), bucket_days)))))
     j = w.join(t, ["person_id", "_b"], "inner")

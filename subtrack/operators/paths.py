@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtrack.functions import paths as P
+from subtrack.functions.columns import TRANSITION_FLAGS, any_of
 
 SLICE = ("order_date", "region", "mta_order_type")
 PATH_COLS = ("unified_attribution_key_touchpoints", "marketing_channel_touchpoints")
@@ -151,7 +152,7 @@ def _field(name: str):
 
 
 def _collect_paths(touches: DataFrame, keys: list[str]) -> DataFrame:
-    """Join distinct touches per key into time-ordered key and channel paths.
+    """Join the touches of each key, repeats once, into time-ordered key and channel paths.
 
     Two levels, so no single group holds every touch of a heavy web id: first
     each (key, day) sorts its own touches by (time, touch id) into a chunk,
@@ -159,7 +160,7 @@ def _collect_paths(touches: DataFrame, keys: list[str]) -> DataFrame:
     holds one entry per active day, not per touch.
     """
     day = (touches.groupBy(*keys, F.to_date("event_occurred_ts").alias("_day")).agg(
-        F.array_sort(F.collect_list(F.struct("event_occurred_ts", "touch_id",
+        F.array_sort(F.collect_set(F.struct("event_occurred_ts", "touch_id",
                                              *_STEP_FIELDS, "event_occurred_date")))
         .alias("_t")))
     chunk = day.select(*keys, "_day",
@@ -191,15 +192,13 @@ def collect_order_paths(targets: DataFrame, persons: DataFrame, touches: DataFra
     """
     from subtrack.operators.last_touch import range_join_touches
     cols = ("person_id", "event_occurred_ts", "event_occurred_date", "touch_id", *_STEP_FIELDS)
-    t = touches.select(*cols).dropDuplicates(["touch_id"])
     w = (targets.join(persons, "customer_id", "inner")
          .select("order_id", "mta_order_type", "person_id",
                  F.col("prior_order_created_ts").alias("_lo"),
                  F.col("order_created_ts").alias("_hi")))
-    pairs = range_join_touches(w, t, "_lo", "_hi", bucket_days, cols)
-    per = pairs.dropDuplicates(["order_id", "mta_order_type", "touch_id"])
+    pairs = range_join_touches(w, touches, "_lo", "_hi", bucket_days, cols, open_start=True)
     keys = ["order_id", "mta_order_type"]
-    collected = _collect_paths(per, keys).drop("last_touch_date")
+    collected = _collect_paths(pairs, keys).drop("last_touch_date")
     # Every target order keeps its row; one without touches has NULL paths and count 0.
     return (targets.select(*keys).distinct().join(collected, keys, "left")
             .select(*keys, KEY_PATH, CHANNEL_PATH,
@@ -215,6 +214,33 @@ def collect_open_paths(persons: DataFrame, orders: DataFrame, touches: DataFrame
     """
     last = (persons.join(orders.select("customer_id", "order_created_ts"), "customer_id", "inner")
             .groupBy("person_id").agg(F.max("order_created_ts").alias("_last")))
-    t = touches.dropDuplicates(["touch_id"]).join(last, "person_id", "left")
+    t = touches.join(last, "person_id", "left")
     open_t = t.where(F.col("_last").isNull() | (F.col("event_occurred_ts") > F.col("_last")))
     return _collect_paths(open_t, ["person_id"])
+
+
+def transition_path_counts(actions: DataFrame, flags: DataFrame, persons: DataFrame,
+                           touches: DataFrame) -> DataFrame:
+    """Touch paths before order transitions and before orders without one, as an extract for the channel models.
+
+    ``actions`` has a row for each transition and its time, ``flags`` the flagged placed
+    orders. A slice is a month and a transition, named by the columns of other extracts; an
+    order without a transition counts as non-converted in every slice of its month.
+    """
+    month = lambda ts: F.trunc(F.to_date(ts), "month").alias("order_date")
+    ends = ("customer_id", "prior_order_created_ts")
+    plain = flags.where(F.col("prior_order_id").isNotNull() & ~any_of(*map(F.col, TRANSITION_FLAGS)))
+    targets = (actions.select(F.col("cust_order_id").alias("order_id"), F.col("product_action").alias("mta_order_type"),
+                              *ends, F.col("action_ts").alias("order_created_ts"))
+               .unionByName(plain.select(F.col("order_id").cast("string"), F.lit("").alias("mta_order_type"), *ends,
+                                         "order_created_ts")))
+    found = (collect_order_paths(targets, persons, touches)
+             .join(targets.select("order_id", "mta_order_type", month("order_created_ts")), ["order_id", "mta_order_type"])
+             .groupBy("order_date", "mta_order_type", P.fill_missing(F.col(KEY_PATH)).alias(KEY_PATH), CHANNEL_PATH)
+             .agg(F.count(F.lit(1)).alias("n")))
+    converted = found.where("mta_order_type != ''")
+    slices = converted.select("order_date", "mta_order_type").distinct()
+    columns = ("mta_order_type", KEY_PATH, CHANNEL_PATH, "order_date", F.lit("all").alias("region"))
+    other = found.where("mta_order_type = ''").drop("mta_order_type").join(slices, "order_date")
+    return combine_path_counts(converted.select(*columns, F.col("n").alias("converted")),
+                               other.select(*columns, F.col("n").alias("non_converted")))

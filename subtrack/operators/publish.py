@@ -1,12 +1,14 @@
-"""Merging a run's attribution batch into the published table.
+"""Merging attribution batches into the published table.
 
-Both merges are anti joins plus a union, with NULL-safe key equality, so
-applying the same batch twice gives the same table as applying it once.
+Every run adds one batch. What the table holds follows from which batch is the latest:
+for each day and region if a run replaces whole scopes, so that channels which vanished
+leave nothing behind, or for each row key if it only updates and inserts rows. A batch
+that is published twice changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MERGE_KEYS = ("order_date", "region", "mta_order_type", "unified_attribution_key")
@@ -16,30 +18,7 @@ PUBLISHED_COLUMNS = ("order_date", "region", "mta_order_type", "unified_attribut
                      "linear_touch_conversions", "_last_updated")
 
 
-def _without(target: DataFrame, batch: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Target rows whose key combination does not occur in the batch (NULL equals NULL)."""
-    b = batch.select(*[F.col(k).alias(f"_b_{k}") for k in keys]).distinct()
-    cond = [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys]
-    return target.join(b, cond, "left_anti")
-
-
-def upsert(target: DataFrame, batch: DataFrame, keys: tuple[str, ...] = MERGE_KEYS) -> DataFrame:
-    """Batch rows replace target rows with the same keys or are inserted; the rest stay."""
-    cols = list(PUBLISHED_COLUMNS)
-    return _without(target, batch, keys).select(*cols).unionByName(batch.select(*cols))
-
-
-def delete_scope(target: DataFrame, batch: DataFrame,
-                 scope: tuple[str, ...] = SCOPE_KEYS) -> DataFrame:
-    """Target rows outside every scope value (by default order date and region) of the batch."""
-    return _without(target, batch, scope).select(*PUBLISHED_COLUMNS)
-
-
-def replace_scope(target: DataFrame, batch: DataFrame,
-                  scope: tuple[str, ...] = SCOPE_KEYS) -> DataFrame:
-    """Delete every target row of each scope value in the batch, then merge the batch.
-
-    With the default scope (order date, region) a channel or order type that
-    has no batch row for a day and region loses its old rows there.
-    """
-    return upsert(delete_scope(target, batch, scope), batch)
+def latest_rows(batches: DataFrame, scope: tuple[str, ...] = SCOPE_KEYS) -> DataFrame:
+    """Rows of the highest ``batch`` for each value of ``scope`` (NULL equals NULL), without that number."""
+    newest = F.max("batch").over(Window.partitionBy(*scope))
+    return batches.withColumn("_newest", newest).where("batch = _newest").drop("batch", "_newest")

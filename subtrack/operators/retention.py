@@ -149,18 +149,40 @@ def subscriber_stocks(months: DataFrame, by: tuple[str, ...] = ("region",)) -> D
         _count_if("is_opening").alias("opening"), _count_if("is_active").alias("active"))
 
 
-def monthly_metrics(months: DataFrame, by: tuple[str, ...] = ("region",)) -> DataFrame:
-    """Opening, flows, active, churn rate and net change per month in one aggregation."""
+def monthly_metrics(months: DataFrame, by: tuple[str, ...] = ("region",),
+                    also: tuple[Column, ...] = ()) -> DataFrame:
+    """Opening, flows, active, churn rate and net change per month in one aggregation, which ``also`` extends."""
     agg = months.groupBy("month", *by).agg(
         _count_if("is_opening").alias("opening"), _count_if("is_new").alias("new"),
         _count_if("is_returning").alias("returning"), _count_if("is_churned").alias("churned"),
-        _count_if("is_active").alias("active"))
+        _count_if("is_active").alias("active"), *also)
     return (agg.withColumn("churn_rate", F.try_divide(F.col("churned").cast("double"),
                                                      F.col("opening")))
             .withColumn("net_change", (F.col("new") + F.col("returning") - F.col("churned"))
                         .cast("long")))
 
 
+def year_over_year(months: DataFrame) -> DataFrame:
+    """Monthly figures of each region beside those of a year before, and the churn of islands in their first month.
+
+    The figures are grouped with themselves moved on by a year, so a region that is NULL
+    finds its past like any other.
+    """
+    started = F.col("tenure_band") == 0
+    now = monthly_metrics(months, also=(
+        F.count_if(started).alias("starters"), F.count_if(started & F.col("is_churned")).alias("starters_churned")))
+    then = ("active", "churn_rate", "net_change")
+    here = ("active", "churn_rate", "net_change", "starters", "starters_churned")
+    later = now.select(F.add_months("month", 12).alias("month"), "region", *[F.col(c).alias(f"prior_year_{c}") for c in then])
+    both = now.select("month", "region", *here).unionByName(later, allowMissingColumns=True).groupBy("month", "region").agg(
+        *[F.max(c).alias(c) for c in (*here, *[f"prior_year_{c}" for c in then])])
+    change = F.try_divide((F.col("active") - F.col("prior_year_active")).cast("double"), F.col("prior_year_active")) * 100
+    return both.where("active is not null").select(
+        "month", "region", "active", "prior_year_active", change.alias("active_change_pct"), "churn_rate",
+        "prior_year_churn_rate", "net_change", "prior_year_net_change", "starters", "starters_churned",
+        F.try_divide(F.col("starters_churned").cast("double"), F.col("starters")).alias("starter_churn_rate"))
+
+
 def churn_and_growth(months: DataFrame, by: tuple[str, ...] = ("region",)) -> DataFrame:
     return monthly_metrics(months, by).select("month", *by, "churn_rate", "net_change")
 

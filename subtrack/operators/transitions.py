@@ -199,6 +199,36 @@ def placed_transition_times(pairs: DataFrame, strict: bool = False) -> DataFrame
         "prior_order_created_ts", *TRANSITION_FLAGS, *ts_flag_columns(TRANSITION_FLAGS))
 
 
+def _announced(rule: Rule, mode: str) -> Column:
+    """Whether a labeled edit adds what the rule needs to the basket held before."""
+    gained = any_of(*[F.col(a) == ADDED for a in _target_actions(rule)])
+    return all_of(gained, ~_any_fam("prior_basket", rule.absent_before, mode),
+                  _any_fam("prior_basket", rule.held_before, mode), F.col("order_type") == ACTION_TYPE[mode])
+
+
+def announced_outcomes(flags: DataFrame, labeled: DataFrame) -> DataFrame:
+    """Transitions that the edits before an order announced, against those that the order shows.
+
+    One row per order and transition that was announced, placed or both. The edits are those
+    tied to the order; removing the product again does not withdraw an announcement.
+    """
+    edits = labeled.where(~F.col("is_order_pending")).select(
+        F.col("order_id_adjusted").alias("order_id"), "order_type", "base_action", "premium_action",
+        "companion_action", "action_created_ts")
+    keys = ("customer_id", "order_id", *TRANSITION_FLAGS)
+    times = (flags.where(F.col("prior_order_id").isNotNull()).select(*keys, "prior_basket")
+             .join(edits, "order_id", "left").groupBy(*keys).agg(*[
+                 F.max(F.when(_announced(r, m), F.col("action_created_ts"))).alias(f"{r.name}_{m}_ts")
+                 for r in RULES for m in MODES]))
+    each = F.inline(F.array(*[F.struct(F.lit(f).alias("product_action"), F.col(f"{f}_ts").isNotNull().alias("announced"),
+                                       F.col(f).alias("placed"), F.col(f"{f}_ts").alias("announced_ts"))
+                              for f in TRANSITION_FLAGS]))
+    outcome = (F.when(F.col("announced") & F.col("placed"), "kept").when(F.col("announced"), "dropped")
+               .otherwise("unannounced"))
+    return (times.select("customer_id", "order_id", each).where("announced or placed")
+            .withColumn("outcome", outcome))
+
+
 def pending_order_flags(labeled: DataFrame, baskets: DataFrame) -> DataFrame:
     """Transitions implied by pending edits against the customer's last placed basket.
 
@@ -213,10 +243,7 @@ def pending_order_flags(labeled: DataFrame, baskets: DataFrame) -> DataFrame:
     flags = []
     for r in RULES:
         for m in MODES:
-            gained = any_of(*[F.col(a) == ADDED for a in _target_actions(r)])
-            flags.append(all_of(gained, ~_any_fam("prior_basket", r.absent_before, m),
-                                _any_fam("prior_basket", r.held_before, m),
-                                F.col("order_type") == ACTION_TYPE[m]).alias(f"{r.name}_{m}"))
+            flags.append(_announced(r, m).alias(f"{r.name}_{m}"))
     return j.select(
         "customer_id", "order_id_adjusted", "action_created_ts", "order_type", "base_action",
         "premium_action", "companion_action", "prior_order_id", "prior_order_created_ts",

@@ -16,7 +16,9 @@ from subtrack.operators import attribution as A
 from subtrack.operators import paths as P
 from subtrack.operators import sequences as Q
 from subtrack.operators.last_touch import customer_persons
+from subtrack.plans.last_touch import TouchModel
 from subtrack.plans.orders import RUN_DATE, lookback_start
+from subtrack.sources.store import BatchTable, new_run_root
 from subtrack.sources.tables import Tables
 
 
@@ -90,8 +92,25 @@ class AttributionModel:
 
     @cached_property
     def skipped(self) -> DataFrame:
+        return self.skipped_conversions.drop("converted")
+
+    @cached_property
+    def skipped_conversions(self) -> DataFrame:
+        """The skipped slices with the conversions of each."""
         return A.skipped_slices(self.cleaned, self.modelable, self.report)
 
+    def _store(self, name: str) -> DataFrame:
+        return BatchTable(self.spark, new_run_root(self.spark, f"attribution_{name}")).rebuild(getattr(self, name))
+
+    def store_extract(self) -> int:
+        """Work the extract out once, for all that is derived from it, and count its rows."""
+        self.combined = self._store("combined")
+        return self.combined.count()
+
+    def store_report(self) -> None:
+        """Solve the channel models once, for all that is derived from the report."""
+        self.report = self._store("report")
+
     def extract_check(self) -> DataFrame:
         """Row count and count sums of the extract; fails when the extract is empty."""
         agg = self.combined.agg(F.count(F.lit(1)).alias("extract_rows"),
@@ -175,7 +194,9 @@ def passthrough_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attribution_report(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE,
                        start: str = "rolling_35_day", end: str | None = None) -> DataFrame:
-    return AttributionModel(spark, tables_dir, run_date, start, end).report
+    m = AttributionModel(spark, tables_dir, run_date, start, end)
+    m.store_extract()
+    return m.report
 
 
 def channel_revenue_report(spark: SparkSession, tables_dir: str,
@@ -186,8 +207,24 @@ def channel_revenue_report(spark: SparkSession, tables_dir: str,
 
 
 def skipped_slices(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE,
-                   start: str = "rolling_35_day") -> DataFrame:
-    return AttributionModel(spark, tables_dir, run_date, start).skipped
+                   start: str = "rolling_35_day", end: str | None = None) -> DataFrame:
+    m = AttributionModel(spark, tables_dir, run_date, start, end)
+    m.store_extract()
+    return m.skipped
+
+
+def transition_channel_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly credit of each channel for every order transition, under all four models.
+
+    Orders without any transition are the journeys that did not convert. The slices of the
+    models are months and transitions here, in place of days and order types.
+    """
+    touch = TouchModel(spark, tables_dir)
+    m = AttributionModel(spark, tables_dir)
+    m.combined = P.transition_path_counts(
+        touch.actions_long, touch.orders.flags, touch.persons, m.t.touches)
+    m.store_extract()
+    return m.report.drop("region").withColumnsRenamed({"order_date": "month", "mta_order_type": "product_action"})
 
 
 def attribution_extract_check(spark: SparkSession, tables_dir: str) -> DataFrame:

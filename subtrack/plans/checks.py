@@ -31,6 +31,12 @@ def attribution_reconciliation(spark: SparkSession, tables_dir: str,
     return reconciliation(spark, tables_dir, m.report, run_date)
 
 
+def attribution_gap_orders(spark: SparkSession, tables_dir: str, start: str = "2024-01-01") -> DataFrame:
+    """Orders that the channel attribution and the count of raw orders treat differently, with the cause."""
+    o = OrderModel(spark, tables_dir)
+    return C.gap_orders(o.t.shop_orders, o.winbacks, o.first_companion, o.t.order_touchpaths, start)
+
+
 def monthly_channel_credit_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly channel credit per region and order type from the published daily table."""
     p = Tables(spark, tables_dir).published_attribution

@@ -6,9 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subtrack.operators import identity as I
 from subtrack.operators import last_touch as L
 from subtrack.plans.orders import FLAGS_SINCE, OrderModel, order_transitions_build
-from subtrack.sources.store import VersionedTable, output_root
+from subtrack.sources.store import BatchTable, new_run_root, output_root
+from subtrack.sources.tables import Tables
 
 ORDER_KEYS = ("customer_id", "order_id_adjusted", "is_order_pending", "order_created_ts",
               "prior_order_id", "prior_order_created_ts")
@@ -66,6 +68,11 @@ class TouchModel:
                         "touch_rank", *L.TOUCH_COLUMNS))
 
 
+def identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and web ids that a chain of links joins, to find people with several accounts."""
+    return I.identity_clusters(Tables(spark, tables_dir).identity_links, new_run_root(spark, "identity_clusters"))
+
+
 def customer_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TouchModel(spark, tables_dir).persons
 
@@ -109,7 +116,7 @@ def last_touch_by_order_build(spark: SparkSession, tables_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     """Rebuild the last-touch-by-order table in full and return it."""
     root = out_dir or output_root(spark, "last_touch")
-    return VersionedTable(spark, f"{root}/last_touch_by_order").rebuild(
+    return BatchTable(spark, f"{root}/last_touch_by_order").rebuild(
         _stored_model(spark, tables_dir, root).by_order())
 
 
@@ -117,7 +124,7 @@ def last_touch_by_action_build(spark: SparkSession, tables_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """Rebuild the last-touch-by-product-action table in full and return it."""
     root = out_dir or output_root(spark, "last_touch")
-    return VersionedTable(spark, f"{root}/last_touch_by_action").rebuild(
+    return BatchTable(spark, f"{root}/last_touch_by_action").rebuild(
         _stored_model(spark, tables_dir, root).by_action)
 
 

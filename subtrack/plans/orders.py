@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from subtrack.functions.columns import MODES
 from subtrack.operators import sequences as Q
 from subtrack.operators import transitions as X
-from subtrack.sources.store import VersionedTable, output_root
+from subtrack.sources.store import BatchTable, output_root, stored_dimension
 from subtrack.sources.tables import Tables
 
 # Reporting cutoff of the order flags: orders placed on or after this instant.
@@ -43,7 +43,7 @@ class OrderModel:
 
     @cached_property
     def families(self) -> DataFrame:
-        return X.variant_families(self.t.order_lines)
+        return stored_dimension(X.variant_families(self.t.order_lines), "variant_families")
 
     @cached_property
     def baskets(self) -> DataFrame:
@@ -173,6 +173,12 @@ def pending_transition_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return OrderModel(spark, tables_dir).pending_times
 
 
+def announced_transition_outcomes(spark: SparkSession, tables_dir: str, since: str = FLAGS_SINCE) -> DataFrame:
+    """Which transitions announced by cart edits the next order brought, and which came unannounced."""
+    m = OrderModel(spark, tables_dir, since)
+    return X.announced_outcomes(m.flags, m.labeled)
+
+
 def order_transitions_strict_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return OrderModel(spark, tables_dir, strict_actions=True).transitions
 
@@ -190,10 +196,10 @@ def order_transitions_build(spark: SparkSession, tables_dir: str, since: str = F
     """
     root = out_dir or output_root(spark, "transitions")
     m = OrderModel(spark, tables_dir, since)
-    flags = VersionedTable(spark, f"{root}/customer_order_flags").rebuild(m.flags)
+    flags = BatchTable(spark, f"{root}/customer_order_flags").rebuild(m.flags)
     placed = X.placed_transition_times(X.placed_order_actions(flags, m.labeled))
     out = X.order_transitions(placed, m.pending_times)
-    return VersionedTable(spark, f"{root}/order_transitions").rebuild(out)
+    return BatchTable(spark, f"{root}/order_transitions").rebuild(out)
 
 
 def lookback_start(run_date: str = RUN_DATE, start: str = "rolling_35_day"):

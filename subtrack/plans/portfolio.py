@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtrack.operators import portfolio as X
 from subtrack.plans.orders import OrderModel, order_transitions_build
-from subtrack.sources.store import VersionedTable, output_root
+from subtrack.sources.store import BatchTable, output_root, stored_dimension
 
 
 class PortfolioModel:
@@ -20,7 +20,7 @@ class PortfolioModel:
 
     @cached_property
     def line_map(self) -> DataFrame:
-        return X.product_line_map(self.t.order_lines)
+        return stored_dimension(X.product_line_map(self.t.order_lines), "product_lines")
 
     @cached_property
     def portfolios(self) -> DataFrame:
@@ -97,5 +97,5 @@ def portfolio_cross_sell_build(spark: SparkSession, tables_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """Rebuild the portfolio cross-sell table in full and return the whole table."""
     root = out_dir or output_root(spark, "portfolio")
-    return VersionedTable(spark, f"{root}/portfolio_cross_sell").rebuild(
+    return BatchTable(spark, f"{root}/portfolio_cross_sell").rebuild(
         PortfolioModel(spark, tables_dir).cross_sell)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from subtrack.operators import retention as R
 from subtrack.operators import sequences as Q
-from subtrack.sources.store import VersionedTable, output_root
+from subtrack.sources.store import BatchTable, output_root
 from subtrack.sources.tables import Tables
 
 # Last reported month of the island-month series.
@@ -63,6 +63,12 @@ def subscriber_monthly_metrics(spark: SparkSession, tables_dir: str,
                       "churn_rate", "net_change")
 
 
+def subscriber_year_over_year(spark: SparkSession, tables_dir: str,
+                              as_of: str = REPORT_MONTH) -> DataFrame:
+    """Monthly subscriber report against the same month a year before."""
+    return R.year_over_year(island_months(spark, tables_dir, as_of))
+
+
 def tenure_band_metrics(spark: SparkSession, tables_dir: str,
                         as_of: str = REPORT_MONTH) -> DataFrame:
     return R.tenure_band_metrics(island_months(spark, tables_dir, as_of))
@@ -106,11 +112,11 @@ def period_subscription_flows(spark: SparkSession, tables_dir: str,
     the daily table is read back so both period reports share one computation.
     """
     root = out_dir or output_root(spark, "retention_reports")
-    daily = VersionedTable(spark, f"{root}/daily_subscription_flows").rebuild(
+    daily = BatchTable(spark, f"{root}/daily_subscription_flows").rebuild(
         daily_subscription_flows(spark, tables_dir, first_day, last_day))
-    weekly = VersionedTable(spark, f"{root}/weekly_subscription_flows").rebuild(
+    weekly = BatchTable(spark, f"{root}/weekly_subscription_flows").rebuild(
         R.period_subscription_flows(daily, "week"))
-    monthly = VersionedTable(spark, f"{root}/monthly_subscription_flows").rebuild(
+    monthly = BatchTable(spark, f"{root}/monthly_subscription_flows").rebuild(
         R.period_subscription_flows(daily, "month"))
     return weekly.unionByName(monthly)
 
@@ -150,10 +156,10 @@ def retention_island_rebuild(spark: SparkSession, tables_dir: str, as_of: str =
     """
     t = Tables(spark, tables_dir)
     root = out_dir or output_root(spark, "retention")
-    islands = VersionedTable(spark, f"{root}/customer_active_island").rebuild(
+    islands = BatchTable(spark, f"{root}/customer_active_island").rebuild(
         R.subscriber_islands(t.status_history))
     months = R.island_months(islands, t.customer_accounts, as_of)
-    return VersionedTable(spark, f"{root}/customer_island_month").rebuild(months)
+    return BatchTable(spark, f"{root}/customer_island_month").rebuild(months)
 
 
 def winback_vs_returning_overlap(spark: SparkSession, tables_dir: str,

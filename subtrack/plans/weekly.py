@@ -12,29 +12,33 @@ Run order for one run date ``R`` and environment (``dev`` or ``prod``):
 5. write the CSV snapshot ``markov_attrkeydaily_R.csv``, replacing one left
    by an earlier attempt for the same ``R``;
 6. delete the batch's (order_date, region) scope from the target and merge
-   the batch on the four keys, published as one new table version.
+   the batch on the four keys: the run adds its batch to the published table,
+   in which the latest batch wins for each day and region.
 
-Every step is a function of ``R`` and the inputs, and publication is a
-single commit, so a run stopped after any step is simply started again: the
-rerun recomputes the same batch, and merging it into a table that already
+Every step is a function of ``R`` and the inputs, and the batch counts only
+once it is complete, so a run stopped after any step is simply started again:
+the rerun recomputes the same batch, and adding it to a table that already
 holds it changes nothing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subtrack.operators import checks as C
 from subtrack.operators import publish as U
+from subtrack.operators.paths import SLICE
 from subtrack.plans.attribution import AttributionModel
 from subtrack.plans.orders import RUN_DATE, OrderModel, lookback_start
-from subtrack.sources.store import VersionedTable, new_run_root, write_single_csv
+from subtrack.sources.store import BatchTable, PublishedTable, new_run_root, write_single_csv
 from subtrack.sources.tables import SCHEMAS, Tables
 
 STEPS = ("extract", "stage", "skipped", "reconcile", "snapshot", "publish")
@@ -68,13 +72,13 @@ def batch_of(report: DataFrame, run_date: str) -> DataFrame:
 
 
 def published_table(spark: SparkSession, target_root: str, env: str,
-                    seed_dir: str | None = None) -> VersionedTable:
+                    seed_dir: str | None = None, scope: tuple[str, ...] = U.SCOPE_KEYS) -> PublishedTable:
     """The environment's published attribution table, seeded once from ``seed_dir``."""
     if env not in ENVIRONMENTS:
         raise ValueError(f"unknown environment {env!r}; expected one of {ENVIRONMENTS}")
-    table = VersionedTable(spark, f"{target_root}/{env}/published_attribution")
+    table = PublishedTable(spark, f"{target_root}/{env}/published_attribution", scope)
     if not table.exists() and seed_dir is not None:
-        table.rebuild(Tables(spark, seed_dir).published_attribution)
+        table.rebuild(Tables(spark, seed_dir).published_attribution.select(*U.PUBLISHED_COLUMNS))
     return table
 
 
@@ -101,17 +105,18 @@ def run_weekly_attribution(spark: SparkSession, tables_dir: str, run_date: str =
         raise ValueError(f"unknown step {until!r}; expected one of {STEPS}")
     root = target_root or new_run_root(spark, "weekly_attribution")
     m = AttributionModel(spark, tables_dir, run_date, start, end)
-    extract_rows = m.combined.count()
+    extract_rows = m.store_extract()
     if extract_rows == 0:
         raise EmptyExtract(f"attribution extract for run {run_date} is empty")
     run = WeeklyRun(run_date, "ok", extract_rows, batch_of(m.report, run_date), None, None, None, None)
     if until == "extract":
         return run
-    run.batch = VersionedTable(spark, f"{root}/{env}/staged_batch/run_date={run_date}").rebuild(
+    m.store_report()
+    run.batch = BatchTable(spark, f"{root}/{env}/staged_batch/run_date={run_date}").rebuild(
         batch_of(m.report, run_date))
     if until == "stage":
         return run
-    run.skipped = VersionedTable(spark, f"{root}/{env}/skipped_slices/run_date={run_date}").rebuild(m.skipped)
+    run.skipped = BatchTable(spark, f"{root}/{env}/skipped_slices/run_date={run_date}").rebuild(m.skipped)
     if until == "skipped":
         return run
     recon = C.review_outcomes(reconciliation(spark, tables_dir, run.batch, run_date, start, end))
@@ -122,12 +127,35 @@ def run_weekly_attribution(spark: SparkSession, tables_dir: str, run_date: str =
     run.snapshot = write_single_csv(run.batch, f"{root}/{env}/snapshots", snapshot_name(run_date))
     if until == "snapshot":
         return run
-    target = published_table(spark, root, env, seed_dir or tables_dir)
-    merged = U.upsert(U.delete_scope(target.read(), run.batch), run.batch)
-    run.published = target.rebuild(merged)
+    run.published = published_table(spark, root, env, seed_dir or tables_dir).publish(run.batch)
     return run
 
 
+def backfill_quarters(spark: SparkSession, tables_dir: str, target_root: str, run_date: str = RUN_DATE,
+                      first: str = "2024-01-01", last: str = "2026-12-31", env: str = "dev") -> DataFrame:
+    """Publish the batches of all quarters from ``first`` to ``last``, oldest first, and return the slices without a model.
+
+    Every quarter is a run of its own, whose batch is complete before the next one starts;
+    a backfill that stopped can begin again anywhere. A quarter without an extract publishes
+    nothing. The skipped slices are stored with their run and never fail it.
+    """
+    target = published_table(spark, target_root, env, tables_dir)
+    starts = pd.date_range(first, last, freq="QS").date
+    skipped = []
+    for start, next_start in zip(starts, [*starts[1:], pd.Timestamp(last).date() + dt.timedelta(1)]):
+        end = next_start - dt.timedelta(1)
+        m = AttributionModel(spark, tables_dir, run_date, str(start), str(end))
+        if not m.store_extract():
+            continue
+        m.store_report()
+        target.publish(batch_of(m.report, run_date))
+        skipped.append(BatchTable(spark, f"{target_root}/{env}/skipped_slices/start={start}").rebuild(
+            m.skipped_conversions.select(F.lit(start).alias("start_date"), F.lit(end).alias("end_date"), *SLICE,
+                                         "reason", "converted")))
+    schema = "start_date date, end_date date, order_date date, region string, mta_order_type string, reason string, converted long"
+    return reduce(DataFrame.unionByName, skipped, spark.createDataFrame([], schema))
+
+
 def run_with_status(spark: SparkSession, tables_dir: str, run_date: str, target_root: str,
                     start: str = "rolling_35_day", env: str = "dev", seed_dir: str | None = None,
                     end: str | None = None) -> WeeklyRun:
@@ -157,9 +185,9 @@ def run_with_status(spark: SparkSession, tables_dir: str, run_date: str, target_
     return run
 
 
-def run_status_table(spark: SparkSession, target_root: str, env: str) -> VersionedTable:
+def run_status_table(spark: SparkSession, target_root: str, env: str) -> BatchTable:
     """One row per weekly run: sizes of its extract, batch and published table, and its status."""
-    return VersionedTable(spark, f"{target_root}/{env}/run_status")
+    return BatchTable(spark, f"{target_root}/{env}/run_status")
 
 
 # --- reports of the job ----------------------------------------------------------
@@ -179,9 +207,9 @@ def published_attribution_history(
         spark: SparkSession, tables_dir: str, runs: tuple[tuple[str, str, str | None], ...] = (
             ("2026-12-28", "2026-11-23", None), ("2026-12-28", "2026-11-23", None),
             ("2026-12-29", "2026-10-01", "2026-10-31"))) -> DataFrame:
-    """Every committed version of the published table over ``runs`` (run date, first day, last day).
+    """Every version of the published table over ``runs`` (run date, first day, last day).
 
-    Version 0 is the table before the first run. A run without an extract commits none.
+    Version 0 is the table before the first run. A run without an extract adds none.
     """
     root = new_run_root(spark, "attribution_history")
     versions = [(None, published_table(spark, root, "dev", tables_dir).read())]
@@ -206,6 +234,11 @@ def attribution_backfill(spark: SparkSession, tables_dir: str, run_date: str = R
     return run_weekly_attribution(spark, tables_dir, run_date, start=start).published
 
 
+def attribution_quarterly_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill the published table quarter by quarter and list the slices that no run could model."""
+    return backfill_quarters(spark, tables_dir, new_run_root(spark, "quarterly_backfill"))
+
+
 def attribution_snapshot_csv(spark: SparkSession, tables_dir: str,
                              run_date: str = RUN_DATE) -> DataFrame:
     """Write the batch's CSV snapshot and return the file's rows, read as text then typed."""
@@ -219,9 +252,9 @@ def attribution_snapshot_csv(spark: SparkSession, tables_dir: str,
 
 def _merge_query(spark: SparkSession, tables_dir: str, run_date: str, how: str) -> DataFrame:
     run = run_weekly_attribution(spark, tables_dir, run_date, until="stage")
-    target = published_table(spark, new_run_root(spark, f"attribution_{how}"), "dev", tables_dir)
-    merge = U.upsert if how == "upsert" else U.replace_scope
-    return target.rebuild(merge(target.read(), run.batch))
+    scope = U.MERGE_KEYS if how == "upsert" else U.SCOPE_KEYS
+    target = published_table(spark, new_run_root(spark, f"attribution_{how}"), "dev", tables_dir, scope)
+    return target.publish(run.batch)
 
 
 def attribution_upsert(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE) -> DataFrame:
@@ -249,7 +282,7 @@ def attribution_rerun_after_stop(spark: SparkSession, tables_dir: str,
 def attribution_review_outcomes(spark: SparkSession, tables_dir: str,
                                 run_date: str = RUN_DATE) -> DataFrame:
     """Reconciliation rows with warnings and the overall status of the run's message."""
-    # Stored first: the reconciliation reads the report twice.
-    report = VersionedTable(spark, f"{new_run_root(spark, 'attribution_review')}/report").rebuild(
-        AttributionModel(spark, tables_dir, run_date).report)
-    return C.review_outcomes(reconciliation(spark, tables_dir, report, run_date))
+    m = AttributionModel(spark, tables_dir, run_date)
+    m.store_extract()
+    m.store_report()  # the reconciliation reads the report twice
+    return C.review_outcomes(reconciliation(spark, tables_dir, m.report, run_date))

@@ -1,20 +1,9 @@
-"""Table sinks: full rebuilds, atomic publication and single-file CSV snapshots.
+"""Stored tables, written in whole batches, and single-file CSV snapshots.
 
-Parquet folders have no transactions, so a table written here is a folder of
-immutable *versions* plus a small commit log::
-
-    <table>/_commits/00000000000000000001   (text: name of the version folder)
-    <table>/v00000000000000000001-<id>/      (parquet files of that version)
-
-A writer first writes a complete version folder with Spark, then creates the
-next commit file, refusing to overwrite one (so two concurrent writers cannot
-both commit the same sequence number). Readers resolve the highest commit.
-A job that stops part-way leaves at most an uncommitted folder that no reader
-ever sees, so reruns are safe and a table is replaced in one step. Old
-versions are kept; pruning them is an operational choice left to the owner.
-
-File system access goes through Hadoop's ``FileSystem`` of the session, so
-the same code runs on local disk, HDFS or an object store.
+A table is a folder with a sub-folder ``batch=N`` for every write. Spark puts a
+``_SUCCESS`` file into a folder when all of its files are complete, and only such
+batches are read. A job that stops part-way leaves nothing that a reader would see,
+so it is simply started again, and every earlier batch stays readable.
 """
 
 from __future__ import annotations
@@ -23,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_COMMITS = "_commits"
+from subtrack.operators.publish import SCOPE_KEYS, latest_rows
 
 
 def output_root(spark: SparkSession, name: str) -> str:
@@ -37,95 +26,61 @@ def new_run_root(spark: SparkSession, name: str) -> str:
     return output_root(spark, f"runs/{name}-{uuid.uuid4().hex[:12]}")
 
 
-class _FS:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.jvm = spark._jvm
-        self.conf = spark._jsc.hadoopConfiguration()
-        self.root = self.jvm.org.apache.hadoop.fs.Path(path)
-        self.fs = self.root.getFileSystem(self.conf)
-
-    def path(self, *parts: str):
-        p = self.root
-        for part in parts:
-            p = self.jvm.org.apache.hadoop.fs.Path(p, part)
-        return p
-
-    def exists(self, p) -> bool:
-        return bool(self.fs.exists(p))
-
-    def names(self, p) -> list[str]:
-        if not self.exists(p):
-            return []
-        return [s.getPath().getName() for s in self.fs.listStatus(p)]
-
-    def read_text(self, p) -> str:
-        io = self.jvm.java.io
-        reader = io.BufferedReader(io.InputStreamReader(self.fs.open(p), "UTF-8"))
-        try:
-            return reader.readLine() or ""
-        finally:
-            reader.close()
-
-    def create_text(self, p, text: str) -> None:
-        """Create a file that appears with its whole text or not at all; an existing one stays."""
-        draft = self.jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_draft-{uuid.uuid4().hex}")
-        out = self.fs.create(draft, False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        context = self.jvm.org.apache.hadoop.fs.FileContext.getFileContext(p.toUri(), self.conf)
-        rename = getattr(self.jvm.org.apache.hadoop.fs, "Options$Rename")
-        options = self.spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.NONE
-        context.rename(draft, p, options)
-
-
-class VersionedTable:
-    """A parquet table replaced atomically by committing complete versions."""
+class BatchTable:
+    """A parquet table whose latest complete batch is its content."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _fs(self) -> _FS:
-        return _FS(self.spark, self.path)
-
-    def _head(self, fs: _FS) -> tuple[int, str | None]:
-        seqs = sorted((int(n) for n in fs.names(fs.path(_COMMITS)) if n.isdigit()), reverse=True)
-        for seq in seqs:  # an empty commit names no version
-            if version := fs.read_text(fs.path(_COMMITS, f"{seq:020d}")):
-                return seqs[0], version
-        return (seqs[0] if seqs else 0), None
+    def _numbers(self, file: str = "") -> list[int]:
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch=*{file}")
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        return sorted(int(str(f.getPath().toString()).rpartition("batch=")[2].partition("/")[0]) for f in found or [])
 
-    def current_version(self) -> str | None:
-        return self._head(self._fs())[1]
+    def batches(self) -> list[int]:
+        """Numbers of the complete batches, oldest first."""
+        return self._numbers("/_SUCCESS")
 
     def exists(self) -> bool:
-        return self.current_version() is not None
+        return bool(self.batches())
 
     def read(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
-            raise FileNotFoundError(f"no committed version of table {self.path}")
-        return self.spark.read.parquet(f"{self.path}/{version}")
-
-    def rebuild(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the table's complete new content and return it read back.
-
-        Reading back cuts the lineage: later steps start from the stored
-        files instead of recomputing the plan.
-        """
-        fs = self._fs()
-        seq, _ = self._head(fs)
-        version = f"v{seq + 1:020d}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/{version}")
-        fs.create_text(fs.path(_COMMITS, f"{seq + 1:020d}"), version)
-        return self.spark.read.parquet(f"{self.path}/{version}")
+        if not (known := self.batches()):
+            raise FileNotFoundError(f"no complete batch of table {self.path}")
+        return self.spark.read.parquet(f"{self.path}/batch={known[-1]}")
+
+    def rebuild(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next batch and return it read back, which cuts its lineage."""
+        folder = f"{self.path}/batch={max(self._numbers(), default=-1) + 1}"
+        df.write.mode("errorifexists").parquet(folder)
+        return self.spark.read.parquet(folder)
+
+
+class PublishedTable(BatchTable):
+    """A table to which every run adds its batch alone; the latest batch wins for each value of ``scope``."""
+
+    def __init__(self, spark: SparkSession, path: str, scope: tuple[str, ...] = SCOPE_KEYS):
+        super().__init__(spark, path)
+        self.scope = scope
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """The table after its latest batch, or as it stood after batch ``upto``."""
+        known = [n for n in self.batches() if upto is None or n <= upto]
+        if not known:
+            raise FileNotFoundError(f"no complete batch of table {self.path}")
+        rows = self.spark.read.option("basePath", self.path).parquet(*[f"{self.path}/batch={n}" for n in known])
+        return latest_rows(rows, self.scope)
+
+    def publish(self, batch: DataFrame) -> DataFrame:
+        self.rebuild(batch)
+        return self.read()
+
+
+def stored_dimension(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored and read back, so that the planner knows its size and broadcasts it only if it is small."""
+    spark = df.sparkSession
+    return BatchTable(spark, new_run_root(spark, name)).rebuild(df)
 
 
 def write_single_csv(df: DataFrame, directory: str, file_name: str) -> str:
@@ -138,20 +93,18 @@ def write_single_csv(df: DataFrame, directory: str, file_name: str) -> str:
     is expected to be a small report (one row per slice and channel), since
     one file means one writing task.
     """
-    spark = df.sparkSession
-    stage = f"{directory.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    (df.coalesce(1).write.mode("errorifexists")
-     .option("header", True).csv(stage))
-    fs = _FS(spark, stage)
-    parts = [n for n in fs.names(fs.root) if n.startswith("part-")]
+    spark, hadoop = df.sparkSession, df.sparkSession._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(f"{directory.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}")
+    df.coalesce(1).write.mode("errorifexists").option("header", True).csv(folder.toString())
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    parts = files.globStatus(hadoop.Path(folder, "part-*"))
     if len(parts) != 1:
-        raise RuntimeError(f"expected one CSV part in {stage}, found {parts}")
-    jvm = spark._jvm
-    target = jvm.org.apache.hadoop.fs.Path(directory.rstrip("/") + "/" + file_name)
-    ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), fs.conf)
-    rename_opt = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
-    opts = spark.sparkContext._gateway.new_array(rename_opt, 1)
-    opts[0] = rename_opt.OVERWRITE
-    ctx.rename(fs.path(parts[0]), target, opts)
-    fs.fs.delete(fs.root, True)
+        raise RuntimeError(f"expected one CSV part in {folder}, found {len(parts)}")
+    target = hadoop.Path(f"{directory.rstrip('/')}/{file_name}")
+    rename = getattr(hadoop, "Options$Rename")
+    replace = spark.sparkContext._gateway.new_array(rename, 1)
+    replace[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration()).rename(
+        parts[0].getPath(), target, replace)
+    files.delete(folder, True)
     return target.toString()

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from subtrack.plans import attribution, weekly
-from subtrack.sources.store import VersionedTable, _FS
 from subtrack.sources.tables import SchemaMismatch, check_schema, SCHEMAS
 
 
@@ -21,8 +21,7 @@ def test_empty_extract_fails_and_writes_nothing(spark, data_dir):
     with pytest.raises(weekly.EmptyExtract):
         weekly.run_weekly_attribution(spark, f"{data_dir}/sf0.001", run_date="2031-01-06",
                                       target_root=root)
-    fs = _FS(spark, root)
-    assert not fs.exists(fs.root)
+    assert not Path(root.removeprefix("file:")).exists()
 
 
 def test_weekly_run_publishes_once_and_reruns_cleanly(spark, data_dir):
@@ -41,7 +40,10 @@ def test_weekly_run_publishes_once_and_reruns_cleanly(spark, data_dir):
     stale = (first.published.join(batch_keys, ["order_date", "region"], "left_semi")
              .where(F.col("_last_updated") != F.lit("2026-12-28").cast("date")))
     assert stale.count() == 0
-    assert VersionedTable(spark, f"{root}/dev/published_attribution").exists()
+    table = weekly.published_table(spark, root, "dev")
+    assert table.batches() == [0, 1, 2]
+    added = spark.read.parquet(f"{table.path}/batch=1")  # a run writes its own batch and nothing else
+    assert added.exceptAll(first.batch).count() == 0 and added.count() == first.batch.count()
 
 
 def test_status_rows_of_runs(spark, data_dir):

@@ -1,4 +1,4 @@
-"""Merging a batch into the published table: upsert, scope replacement, versions."""
+"""Batches of stored tables, and which of them a published table shows."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 import uuid
 
 from subtrack.operators import publish as U
-from subtrack.sources.store import VersionedTable
+from subtrack.sources.store import BatchTable, PublishedTable
 
 D1, D2 = dt.date(2026, 12, 1), dt.date(2026, 12, 2)
 SCHEMA = ("order_date date, region string, mta_order_type string, "
@@ -25,33 +25,35 @@ def _keys(df):
                    for r in df.collect()))
 
 
+def _target(spark, scope):
+    table = PublishedTable(spark, spark.conf.get("spark.sql.warehouse.dir") + f"/t-{uuid.uuid4().hex}", scope)
+    assert not table.exists()
+    table.rebuild(_rows(spark, [(D1, "NA", "A", 1.0), (D1, "NA", "B", 1.0), (D2, "NA", "C", 1.0), (D1, None, "A", 1.0)]))
+    return table
+
+
 def test_upsert_and_replace_scope(spark):
-    target = _rows(spark, [(D1, "NA", "A", 1.0), (D1, "NA", "B", 1.0), (D2, "NA", "C", 1.0),
-                           (D1, None, "A", 1.0)])
     batch = _rows(spark, [(D1, "NA", "A", 5.0), (D1, None, "A", 7.0)])
-    up = U.upsert(target, batch)
-    assert _keys(up) == sorted([(D1, "NA", "A", 5.0), (D1, "NA", "B", 1.0),
-                                (D2, "NA", "C", 1.0), (D1, "", "A", 7.0)])
-    rep = U.replace_scope(target, batch)
-    assert _keys(rep) == sorted([(D1, "NA", "A", 5.0), (D2, "NA", "C", 1.0),
-                                 (D1, "", "A", 7.0)])
-    assert _keys(U.upsert(up, batch)) == _keys(up)
-    assert _keys(U.replace_scope(rep, batch)) == _keys(rep)
-
-
-def test_versioned_table_replaces_whole_content(spark):
-    path = spark.conf.get("spark.sql.warehouse.dir") + f"/t-{uuid.uuid4().hex}"
-    t = VersionedTable(spark, path)
-    assert not t.exists()
-    t.rebuild(_rows(spark, [(D1, "NA", "A", 1.0)]))
-    t.rebuild(_rows(spark, [(D2, "EU", "B", 2.0)]))
-    assert _keys(t.read()) == [(D2, "EU", "B", 2.0)]
-
-
-def test_table_survives_an_empty_commit(spark, tmp_path):
-    path = f"{tmp_path}/published"
-    VersionedTable(spark, path).rebuild(spark.range(3))
-    (tmp_path / "published" / "_commits" / f"{2:020d}").touch()  # as left by a job that stopped while committing
-    assert VersionedTable(spark, path).read().count() == 3
-    VersionedTable(spark, path).rebuild(spark.range(5))
-    assert VersionedTable(spark, path).read().count() == 5
+    up, rep = _target(spark, U.MERGE_KEYS), _target(spark, U.SCOPE_KEYS)
+    for _ in range(2):  # publishing again changes nothing
+        assert _keys(up.publish(batch)) == sorted([
+            (D1, "NA", "A", 5.0), (D1, "NA", "B", 1.0), (D2, "NA", "C", 1.0), (D1, "", "A", 7.0)])
+        assert _keys(rep.publish(batch)) == sorted([(D1, "NA", "A", 5.0), (D2, "NA", "C", 1.0), (D1, "", "A", 7.0)])
+    assert len(_keys(rep.read(upto=0))) == 4
+
+
+def test_latest_batch_is_the_whole_content(spark):
+    table = BatchTable(spark, spark.conf.get("spark.sql.warehouse.dir") + f"/t-{uuid.uuid4().hex}")
+    table.rebuild(_rows(spark, [(D1, "NA", "A", 1.0)]))
+    table.rebuild(_rows(spark, [(D2, "EU", "B", 2.0)]))
+    assert _keys(table.read()) == [(D2, "EU", "B", 2.0)]
+
+
+def test_incomplete_batches_do_not_count(spark, tmp_path):
+    table = BatchTable(spark, f"{tmp_path}/published")
+    table.rebuild(spark.range(3))
+    spark.range(9).write.parquet(f"{tmp_path}/published/batch=1")
+    (tmp_path / "published" / "batch=1" / "_SUCCESS").unlink()  # as left by a job that stopped while writing
+    assert table.read().count() == 3
+    table.rebuild(spark.range(5))
+    assert table.read().count() == 5 and table.batches() == [0, 2]
