@@ -156,8 +156,8 @@ def without_passages(docs: DataFrame, text: str = "text") -> DataFrame:
             made.append(value)
         return pa.array(made, pa.string())
 
-    return docs.withColumn(text, F.when(F.size("found.hits") > 0, cut(F.col(text), F.col("found.hits")))
-                           .otherwise(F.col(text)))
+    hit = F.size("found.hits") > 0  # only texts with hits are handed over
+    return docs.withColumn(text, F.when(hit, cut(F.when(hit, F.col(text)), F.col("found.hits"))).otherwise(F.col(text)))
 
 
 def document_benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -112,17 +112,21 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", order: in
 
     def windows(batches):
         for batch in batches:
-            langs = np.array(batch.column("lang").to_pylist(), dtype=object)
+            names, lang = np.unique(np.array(batch.column("lang").to_pylist(), dtype=object), return_inverse=True)
             data, ends = text_bytes(batch.column("text"))
-            codes = np.zeros(max(len(data) - order, 0), np.int64)
-            for k in range(order + 1):
-                codes = codes << 8 | data[k:k + len(codes)]
-            row = np.searchsorted(ends, np.arange(len(codes)), side="right") - 1
-            whole = np.arange(len(codes)) + order < ends[row + 1]
-            for name in set(langs):
-                window, n = np.unique(codes[whole & (langs == name)[row]], return_counts=True)
-                yield pa.record_batch({"lang": pa.array([name] * len(window), pa.string()), "window": window,
-                                       "n": n.astype(np.int64)})
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+            for a in range(0, len(data) - order, _BLOCK):  # memory depends on the block, not on the batch
+                size = min(_BLOCK, len(data) - order - a)
+                codes = np.zeros(size, np.int64)
+                for k in range(order + 1):
+                    codes = codes << 8 | data[a + k:a + k + size]
+                row = np.searchsorted(ends, np.arange(a, a + size), side="right") - 1
+                whole = np.arange(a, a + size) + order < ends[row + 1]
+                found.append(np.unique((codes * len(names) + lang[row])[whole], return_counts=True))
+            keys, place = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+            n = np.bincount(place, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
+            yield pa.record_batch({"lang": pa.array(names[keys % len(names)] if len(names) else [], pa.string()),
+                                   "window": keys // max(len(names), 1), "n": n})
 
     counts = (sample.mapInArrow(windows, "lang string, window bigint, n bigint")
               .groupBy("lang", "window").agg(F.sum("n").alias("n")))
