@@ -22,29 +22,40 @@ MOST_BITS_PER_BYTE = 8.0
 MIX_SHARE = 0.8
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns held in one, ``row``, so that no working column of a stage can clash with them."""
+    return docs.select(F.struct("*").alias("row"))
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language learned from the labelled ones, with ``lang`` set to it."""
-    found = language.identify(docs, language.train(docs))
+    found = language.identify(whole_rows(docs), language.train(docs), "row.text")
     kept = found.where((F.col("prediction.lang") != language.UNKNOWN)
                        & (F.col("prediction.bits_per_byte") <= MOST_BITS_PER_BYTE))
-    return kept.withColumn("lang", F.col("prediction.lang")).select(*docs.columns)
+    return kept.select(F.col("row").withField("lang", F.col("prediction.lang")).alias("row")).select("row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group whose SimHash fingerprints are linked."""
-    return simhash.without_near_duplicates(docs)
+    return simhash.without_near_duplicates(whole_rows(docs), "row.text", "row.doc_id").select("row.*")
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that are not contaminated with benchmark passages."""
+    """Documents that are not contaminated with benchmark passages, without the few passages they have."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    found = decontamination.find_benchmark_passages(docs, benchmark)
-    return found.where(~decontamination.contaminated()).select(*docs.columns)
+    found = decontamination.find_benchmark_passages(whole_rows(docs), benchmark, "row.text")
+    kept = decontamination.without_passages(
+        found.where(~decontamination.contaminated()).withColumn("text", F.col("row.text")))
+    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents of the standard mixture, each at most once."""
-    return mixing.mixed_documents(docs, MIX_SHARE, epochs=1).select(*docs.columns)
+    counted = whole_rows(docs).select(
+        "row", "row.doc_id", "row.lang", "row.source", mixing.source_domain(F.col("row.source")).alias("domain"),
+        mixing.word_count(F.col("row.text")).alias("n_tokens")).withColumnRenamed("row", "document")
+    chosen = mixing.mix(stored(counted, "counted-documents"), mixing.WEIGHTS, MIX_SHARE, epochs=1)
+    return chosen.select("document.*")
 
 
 def as_token_files(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
