@@ -111,7 +111,7 @@ def _scanner(table: Broadcast):
             made.append({"n_words": n, "hits": [{"first": x, "last": y} for x, y in hits], "items": sorted(items)})
         return pa.array(made, kind)
 
-    return scan
+    return scan.asNondeterministic()  # a filter on the result must not scan a second time
 
 
 def _united(runs: F.Column) -> F.Column:

@@ -160,6 +160,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("bits_per_byte"))
     if not model.languages:
         return docs.withColumn("prediction", nothing)
+    predict = predict.asNondeterministic()  # a filter on the result must not work it out a second time
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     return docs.withColumn("prediction", F.when(has_letter, predict(_padded(F.col(text), model.order)))
                            .otherwise(nothing))

@@ -22,6 +22,7 @@ import functools
 import os
 import re
 import struct
+import threading
 import zlib
 from collections.abc import Iterator
 
@@ -43,6 +44,7 @@ _HEADER = struct.Struct("<8sqqqqqq")
 _BLOCK = struct.Struct("<III")
 _CACHED_WORDS = 1_000_000
 _WORDS_IN_A_ROW = 4096
+_IDLE_SECONDS = 2.0
 
 
 def pack_block(ids: np.ndarray, share: float = PACKED_SHARE) -> bytes:
@@ -171,6 +173,24 @@ def encoder(vocabulary: str) -> Encoder:
     return Encoder(vocabulary)
 
 
+class _Forgetting:
+    """Gives the encoder's memory back once this process has not encoded for a while, as other jobs may need it."""
+
+    timer: threading.Timer | None = None
+
+    @classmethod
+    def cancel(cls) -> None:
+        if cls.timer is not None:
+            cls.timer.cancel()
+
+    @classmethod
+    def start(cls) -> None:
+        cls.cancel()
+        cls.timer = threading.Timer(_IDLE_SECONDS, encoder.cache_clear)
+        cls.timer.daemon = True
+        cls.timer.start()
+
+
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, key: str = "doc_id", text: str = "text",
                       end_id: int = END_ID) -> None:
     """Encode whole texts and write the ids, in ascending order of ``key``, to files in ``folder``.
@@ -181,6 +201,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, key: str =
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _Forgetting.cancel()
         encode, partition, number = encoder(shared.value).encode, TaskContext.get().partitionId(), 0
         end = struct.pack("<I", end_id)
         keys, sizes, parts, total = [], [], [], 0
@@ -202,6 +223,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, key: str =
                         keys, sizes, parts, total, number = [], [], [], 0, number + 1
         if keys:
             yield packed()
+        _Forgetting.start()
 
     ordered = (docs.select(F.col(key).cast("bigint").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
                .repartitionByRange("key").sortWithinPartitions("key"))
