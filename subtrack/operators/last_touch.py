@@ -61,11 +61,11 @@ def _bucket(ts: Column, days: int) -> Column:
 def range_join_touches(windows: DataFrame, touches: DataFrame, lo: str, hi: str,
                        bucket_days: int = BUCKET_DAYS,
                        touch_cols: tuple[str, ...] = TOUCH_COLUMNS,
-                       open_start: bool = False) -> DataFrame:
+                       open_start: bool = True) -> DataFrame:
     """Pair each window row ``(person_id, lo, hi, ...)`` with touches in ``(lo, hi]``.
 
-    With ``open_start`` a NULL ``lo`` means no lower bound, which takes a look at the earliest
-    touch; otherwise such a window is empty. Windows are expanded over time buckets
+    ``lo`` NULL means no lower bound. Without ``open_start``, for windows that all have one,
+    the look at the earliest touch is saved. Windows are expanded over time buckets
     so the equi-join key is (person_id, bucket); the exact bounds are then
     applied as a residual filter. ``touch_cols`` are the touch columns kept
     (they must include ``person_id`` and ``event_occurred_ts``).
@@ -99,7 +99,7 @@ def touch_pairs(conversions: DataFrame, persons: DataFrame, touches: DataFrame,
         lo = F.greatest(lo, cap)
     conv = (conversions.select(*keys, "customer_id", lo.alias("_lo"), F.col(hi).alias("_hi"))
             .join(persons, "customer_id", "inner"))
-    pairs = range_join_touches(conv, touches, "_lo", "_hi", bucket_days)
+    pairs = range_join_touches(conv, touches, "_lo", "_hi", bucket_days, open_start=False)
     return pairs.select(*keys, *TOUCH_COLUMNS)
 
 

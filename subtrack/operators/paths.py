@@ -196,7 +196,7 @@ def collect_order_paths(targets: DataFrame, persons: DataFrame, touches: DataFra
          .select("order_id", "mta_order_type", "person_id",
                  F.col("prior_order_created_ts").alias("_lo"),
                  F.col("order_created_ts").alias("_hi")))
-    pairs = range_join_touches(w, touches, "_lo", "_hi", bucket_days, cols, open_start=True)
+    pairs = range_join_touches(w, touches, "_lo", "_hi", bucket_days, cols)
     keys = ["order_id", "mta_order_type"]
     collected = _collect_paths(pairs, keys).drop("last_touch_date")
     # Every target order keeps its row; one without touches has NULL paths and count 0.

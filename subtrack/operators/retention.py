@@ -296,10 +296,8 @@ def daily_subscription_flows(history: DataFrame, customers: DataFrame,
     regions = subscription_regions(history, customers)
     isl = (subscription_islands(history).where(~F.col("is_flicker"))
            .join(regions, "subscription_id", "inner"))
-    starts = isl.select("region", F.col("island_start").alias("day"), F.lit(1).alias("delta"))
-    ends = (isl.where(F.col("island_end").isNotNull())
-            .select("region", F.col("island_end").alias("day"), F.lit(-1).alias("delta")))
-    ev = starts.unionByName(ends)
+    event = lambda day, delta: F.struct(F.col(day).alias("day"), F.lit(delta).alias("delta"))
+    ev = isl.select("region", F.inline(F.array(event("island_start", 1), event("island_end", -1))))
     opening_day = F.date_sub(d0, 1)
     ev = ev.where(F.col("day") <= d1).withColumn(
         "day", F.when(F.col("day") < d0, opening_day).otherwise(F.col("day")))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from subtrack.functions.columns import (
     ACTION_TYPE, ADDED, LINE_TYPE, MODES, TRANSITION_FLAGS, all_of, any_of,
     distinct_time_count, false_if_null, latest_time, ts_flag_columns)
-from subtrack.operators.sequences import qualified_line
+from subtrack.operators.sequences import qualified_line, sequence_links
 
 # Flavors of a full-size core product that make it a base or a premium product.
 BASE_FLAVORS = ("Original",)
@@ -90,15 +90,19 @@ def order_baskets(lines: DataFrame, families: DataFrame) -> DataFrame:
     return agg.select("order_id", F.struct(*BASKET_FIELDS).alias("basket"))
 
 
-def basket_pairs(ranked: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Each ranked order with its own basket and its prior order's basket."""
-    cur = baskets.select("order_id", F.col("basket").alias("current_basket"))
-    prior = baskets.select(F.col("order_id").alias("prior_order_id"),
-                           F.col("basket").alias("prior_basket"))
-    return (ranked.join(cur, "order_id", "left").join(prior, "prior_order_id", "left")
-            .select("customer_id", "order_id", "order_created_ts", "order_rank",
-                    "prior_order_id", "prior_order_created_ts", "current_basket",
-                    "prior_basket"))
+def basket_pairs(orders: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Each order, ranked within its customer, with its own basket and its prior order's basket.
+
+    The basket is joined once and handed on to the next order by the ranking.
+    """
+    held = orders.select("customer_id", "order_id", "order_created_ts").join(
+        baskets.withColumnRenamed("basket", "current_basket"), "order_id", "left")
+    ranked = sequence_links(held, "customer_id", "order_created_ts", "order_id",
+                            ("order_id", "order_created_ts", "current_basket"))
+    return ranked.select(
+        "customer_id", "order_id", "order_created_ts", F.col("seq_rank").alias("order_rank"),
+        F.col("prev_order_id").alias("prior_order_id"), F.col("prev_order_created_ts").alias("prior_order_created_ts"),
+        "current_basket", F.col("prev_current_basket").alias("prior_basket"))
 
 
 def _fam(basket: str, fam: str, mode: str) -> Column:

@@ -51,7 +51,7 @@ class OrderModel:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return X.basket_pairs(self.ranked, self.baskets)
+        return X.basket_pairs(self.t.shop_orders, self.baskets)
 
     @cached_property
     def flagged(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from subtrack.operators import retention as R
 from subtrack.operators import sequences as Q
-from subtrack.sources.store import BatchTable, output_root
+from subtrack.sources.store import BatchTable, output_root, stored_dimension
 from subtrack.sources.tables import Tables
 
 # Last reported month of the island-month series.
@@ -88,7 +88,8 @@ def validated_month_flags(spark: SparkSession, tables_dir: str,
 
 
 def continuity_check(spark: SparkSession, tables_dir: str, as_of: str = REPORT_MONTH) -> DataFrame:
-    return R.check_continuity(subscriber_monthly_metrics(spark, tables_dir, as_of))
+    # Stored first: the check compares the report with itself and looks for its first month.
+    return R.check_continuity(stored_dimension(subscriber_monthly_metrics(spark, tables_dir, as_of), "monthly_metrics"))
 
 
 def island_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def _inputs(spark):
 def _flags(spark):
     orders, lines, _ = _inputs(spark)
     fam = X.variant_families(lines)
-    pairs = X.basket_pairs(Q.rank_orders(orders), X.order_baskets(lines, fam))
+    pairs = X.basket_pairs(orders, X.order_baskets(lines, fam))
     return X.order_flags(pairs, "2024-01-01 00:00:00")
 
 
