@@ -201,8 +201,12 @@ def winback_orders(orders: DataFrame, lines: DataFrame,
     A qualified order placed ``gap_days`` or more days after the previous
     qualified order is a winback and opens a new engagement period.
     """
-    q = qualified_orders(orders, lines).select("order_id", "customer_id", "order_created_ts",
-                                               "order_created_date")
+    return winback_sequence(qualified_orders(orders, lines), gap_days)
+
+
+def winback_sequence(qualified: DataFrame, gap_days: int = WINBACK_GAP_DAYS) -> DataFrame:
+    """:func:`winback_orders` of orders that are known to be qualified."""
+    q = qualified.select("order_id", "customer_id", "order_created_ts", "order_created_date")
     s = sequence_links(q, "customer_id", "order_created_ts", "order_id",
                        ("order_id", "order_created_date"))
     days = F.datediff("order_created_date", "prev_order_created_date")

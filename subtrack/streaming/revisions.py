@@ -19,17 +19,19 @@ class RevisionTable:
         self.path = path.rstrip("/")
         self.keys = tuple(keys)
 
-    def append_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def append_batch(self, batch: DataFrame, batch_id: int, *partition_by: str) -> None:
         """``foreachBatch`` sink: store this micro-batch's revised rows under its id."""
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.path}/batch_id={batch_id}")
 
     def exists(self) -> bool:
         jvm = self.spark._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return bool(p.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(p))
 
-    def history(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+    def history(self, schema: str | None = None) -> DataFrame:
+        """All revisions; with a ``schema`` also while every batch is still empty."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path)
 
     def current(self) -> DataFrame:
         """The latest revision of every key."""
