@@ -3,10 +3,11 @@
 Distinct lines are stored once, dealt by a hash. Each gets a MinHash signature from its
 character shingles; lines that agree in a whole band of the signature are candidates.
 Within a band, every line is first compared with two others, which joins most variants of
-a line at little cost. Then all pairs of a band that are not joined yet are compared, so
-that lines made from one template find their partners. Sketches rule out most unlike pairs;
-the others are verified by the exact Jaccard similarity of their shingles, and a distributed
-union-find joins the verified links. Everything is plain DataFrame work.
+a line at little cost. Lines left over are compared with a few random members of the
+band's largest component, then with all lines of their band that are not joined with them
+yet, so that lines made from one template find their partners. Sketches rule out most
+unlike pairs; the others are verified by the exact Jaccard similarity of their shingles, and
+a distributed union-find joins the verified links. Everything is plain DataFrame work.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ SIMILARITY = 0.8
 BANDS = 8
 BAND_ROWS = 3
 SKETCH_WORDS = 16
+RANDOM_MEMBERS = 8
+#: Shingles handled in one row, which spares most of the cost of a row for each.
+_IN_A_ROW = 8
 #: Odd multiplier whose multiples spread the targets of the signature over all 64-bit values.
 _SPREAD = 0x9E3779B97F4A7C15
 
@@ -64,57 +68,50 @@ def with_similarity(pairs: DataFrame, a: str, b: str, size: int = SHINGLE_CHARS)
                            / F.size(F.array_union("sets.a", "sets.b"))).drop("sets")
 
 
+def _hashed(lines: DataFrame, size: int) -> DataFrame:
+    """Hashes of all shingles of ``lines`` (name, units) as (name, h0, h1, ...); a last shingle may come repeatedly."""
+    last = F.greatest(F.length("units") - 2 * size + 1, F.lit(1))
+    parts = lines.select("name", "units", last.alias("last"), F.explode(
+        F.sequence(F.lit(1), last, F.lit(2 * _IN_A_ROW))).alias("at"))
+    return parts.select("name", *[_shingle_hash(F.col("units"), F.least(F.col("at") + 2 * i, "last"), size).alias(f"h{i}")
+                                  for i in range(_IN_A_ROW)])
+
+
 def signatures(lines: DataFrame, size: int = SHINGLE_CHARS) -> DataFrame:
-    """MinHash signatures of ``lines`` (name, units): (name, bands, marks).
+    """MinHash signatures of ``lines`` (name, units) as (name, bands), with a hash for each band.
 
     The signature holds, for each of a row of fixed targets, the shingle hash that
     differs from it in the lowest bits only; a set's closest element is as likely to be
-    any other, which is what a random order of all shingles would give. ``bands`` has a
-    hash for each band, ``marks`` the lowest byte of every element, eight to a long.
+    any other, which is what a random order of all shingles would give.
     """
-    parts = lines.select("name", "units", F.explode(_starts(F.col("units"), size)).alias("at"))
-    hashed = parts.select("name", _shingle_hash(F.col("units"), F.col("at"), size).alias("hash"))
-    least = hashed.groupBy("name").agg(*[
-        F.min(F.col("hash").bitwiseXOR(F.lit(_signed(k * _SPREAD)))).alias(f"m{k}") for k in range(BANDS * BAND_ROWS)])
-    bands = [F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]
-    marks = [reduce(Column.bitwiseOR, [F.shiftleft(F.col(f"m{k + i}").bitwiseAND(F.lit(255)), 8 * i) for i in range(8)])
-             for k in range(0, BANDS * BAND_ROWS, 8)]
-    return least.select("name", F.array(*bands).alias("bands"), F.struct(
-        *[m.alias(f"w{i}") for i, m in enumerate(marks)]).alias("marks"))
-
-
-def _agreeing(a: Column, b: Column) -> Column:
-    """How many elements of two signatures agree, by their marks."""
-    def unequal(word: str) -> Column:
-        bits = a[word].bitwiseXOR(b[word])
-        for by in (4, 2, 1):
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, by))
-        return F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
-
-    return F.lit(BANDS * BAND_ROWS) - sum(unequal(f"w{i}") for i in range(BANDS * BAND_ROWS // 8))
+    least = _hashed(lines, size).groupBy("name").agg(*[
+        F.min(F.least(*[F.col(f"h{i}").bitwiseXOR(F.lit(_signed(k * _SPREAD))) for i in range(_IN_A_ROW)])).alias(f"m{k}")
+        for k in range(BANDS * BAND_ROWS)])
+    return least.select("name", F.array(*[
+        F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]).alias("bands"))
 
 
 def shared_bands(lines: DataFrame, size: int = SHINGLE_CHARS) -> DataFrame:
-    """Every band that several of ``lines`` share, with each of them: (key, line, before, first, sharing).
+    """Every band that several of ``lines`` share, with each of them: (key, name, before, first, sharing).
 
     ``before`` and ``first`` are two of the other lines, ``sharing`` is the number of all.
+    Lines that share the next band too stand side by side.
     """
-    bands = signatures(lines, size).select(
-        F.struct("name", "marks").alias("line"), F.posexplode("bands").alias("band", "key"), F.col("bands").alias("all"))
-    bands = bands.select("line", "key", F.get("all", (F.col("band") + 1) % BANDS).alias("next"))
-    order = Window.partitionBy("key").orderBy("next", "line.name")
-    return bands.select("key", "line", F.lag("line").over(order).alias("before"), F.first("line").over(order).alias("first"),
+    bands = signatures(lines, size).select("name", F.posexplode("bands").alias("band", "key"), "bands")
+    bands = bands.select("name", "key", F.hash(F.get("bands", (F.col("band") + 1) % BANDS)).alias("next"))
+    order = Window.partitionBy("key").orderBy("next", "name")
+    return bands.select("key", "name", F.lag("name").over(order).alias("before"), F.first("name").over(order).alias("first"),
                         F.count("*").over(Window.partitionBy("key")).alias("sharing")).where("sharing > 1")
 
 
 def sketches(lines: DataFrame, size: int = SHINGLE_CHARS) -> DataFrame:
-    """Each of ``lines`` (name, units) as (name, sketch): its number of shingles, and bits that each of them flips."""
-    parts = lines.select("name", "units", F.explode(_starts(F.col("units"), size)).alias("at"))
-    hashed = parts.select("name", _shingle_hash(F.col("units"), F.col("at"), size).alias("hash")).distinct()
-    word, bit = F.col("hash").bitwiseAND(F.lit(SKETCH_WORDS - 1)), F.expr("shiftleft(1L, int(shiftrightunsigned(hash, 8) & 63))")
-    made = hashed.groupBy("name").agg(F.count("*").alias("n"), *[
-        F.bit_xor(F.when(word == k, bit).otherwise(F.lit(0))).alias(f"w{k}") for k in range(SKETCH_WORDS)])
-    return made.select("name", F.struct("n", *[f"w{k}" for k in range(SKETCH_WORDS)]).alias("sketch"))
+    """Each of ``lines`` (name, units) as (name, sketch): its number of places for shingles, and bits that its shingles set."""
+    bit = lambda i: F.expr(f"shiftleft(1L, int(shiftrightunsigned(h{i}, 8) & 63))")
+    word = lambda k: reduce(Column.bitwiseOR, [
+        F.when(F.col(f"h{i}").bitwiseAND(F.lit(SKETCH_WORDS - 1)) == k, bit(i)).otherwise(F.lit(0)) for i in range(_IN_A_ROW)])
+    drawn = _hashed(lines, size).groupBy("name").agg(
+        (F.count("*") * _IN_A_ROW).alias("n"), *[F.bit_or(word(k)).alias(f"w{k}") for k in range(SKETCH_WORDS)])
+    return drawn.select("name", F.struct("n", *[f"w{k}" for k in range(SKETCH_WORDS)]).alias("sketch"))
 
 
 def _possible(a: Column, b: Column, least: float) -> Column:
@@ -123,35 +120,60 @@ def _possible(a: Column, b: Column, least: float) -> Column:
     return unequal <= (a["n"] + b["n"]) * ((1 - least) / (1 + least)) + 1e-6
 
 
-def near_pairs(shared: DataFrame) -> DataFrame:
+def _ordered(one: str, other: str) -> list[Column]:
+    return [F.greatest(one, other).alias("a"), F.least(one, other).alias("b")]
+
+
+def near_pairs(shared: DataFrame, drawn: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Pairs (a, b) of each line with two others of its band, which are all pairs of up to three lines.
 
-    Pairs that agree in less than half of their signatures are left out. Of two lines with
-    a similarity of 0.8, fewer than one pair in a thousand does.
+    Only pairs whose sketches in ``drawn`` rule out a similarity of ``least`` are left out.
     """
-    pairs = shared.where("before is not null").select("line", F.explode(F.array_distinct(F.array("before", "first"))).alias("other"))
-    close = pairs.where(_agreeing(F.col("line")["marks"], F.col("other")["marks"]) >= BANDS * BAND_ROWS // 2)
-    return close.select(F.greatest("line.name", "other.name").alias("a"), F.least("line.name", "other.name").alias("b")).distinct()
+    pairs = shared.where("before is not null").select("name", F.explode(F.array_distinct(F.array("before", "first"))).alias("other"))
+    of = lambda side: drawn.select(F.col("name").alias(side), F.col("sketch").alias(f"sketch_{side}"))
+    pairs = pairs.select(*_ordered("name", "other")).distinct().join(of("a"), "a").join(of("b"), "b")
+    return pairs.where(_possible(F.col("sketch_a"), F.col("sketch_b"), least)).select("a", "b")
 
 
-def pairs_between(shared: DataFrame, groups: DataFrame, drawn: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """All pairs (a, b) that share a band and lie in different components of ``groups`` (node, component).
+def unjoined_lines(shared: DataFrame, groups: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Lines of the bands that hold several components of ``groups`` (node, component).
 
-    Only pairs whose sketches in ``drawn`` rule out a similarity of ``least`` are left out.
-    The lines of the component that is most frequent in a band are not paired among
-    themselves, so that a band full of variants of one line costs little.
+    The result is (key, name, component, sketch, main); ``main`` marks the lines of the
+    component that is most frequent in the band. Bands of up to three lines are left
+    out, as all of their pairs have been compared.
+    """
+    lines = (shared.where("sharing > 3").select("key", "name").join(groups.withColumnRenamed("node", "name"), "name", "left")
+             .withColumn("component", F.coalesce("component", "name")))
+    mixed = lines.groupBy("key", "component").count().groupBy("key").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+    return stored(lines.join(mixed, "key").join(drawn, "name").select(
+        "key", "name", "component", "sketch", (F.col("component") == F.col("largest")).alias("main")), "band-lines")
+
+
+def random_pairs(lines: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """Pairs (a, b) of each line outside its band's main component with a few random lines of that component.
+
+    A line that is like many of them is joined here, and need not be paired with each.
+    """
+    member = F.struct("name", "sketch")
+    drawn = lines.where("main").groupBy("key").agg(F.array_distinct(F.array(*[
+        F.min_by(member, F.xxhash64(F.lit(k), "name")) for k in range(RANDOM_MEMBERS)])).alias("members"))
+    pairs = lines.where("not main").join(drawn, "key").select("name", "sketch", F.explode("members").alias("other"))
+    return pairs.where(_possible(F.col("sketch"), F.col("other.sketch"), least)).select(*_ordered("name", "other.name")).distinct()
+
+
+def pairs_between(lines: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """All pairs (a, b) of ``unjoined_lines`` that share a band and lie in different components.
+
+    Only pairs whose sketches rule out a similarity of ``least`` are left out. The lines of
+    the main component of a band are not paired among themselves, so that a band full of
+    variants of one line costs little.
     """
-    lines = (shared.where("sharing > 3").select("key", F.col("line.name").alias("name")).join(drawn, "name")
-             .join(groups.withColumnRenamed("node", "name"), "name", "left")
-             .select("key", "name", F.coalesce("component", "name").alias("component"), "sketch"))
-    main = lines.groupBy("key", "component").count().groupBy("key").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"))
-    lines = stored(lines.join(main, "key").withColumn("main", F.col("component") == F.col("main")), "band-lines")
     one, other = lines.where("not main").alias("one"), lines.alias("other")
     return one.join(other, F.expr("one.key = other.key and one.component != other.component"
                                   " and (other.main or one.name > other.name)")
                     & _possible(F.col("one.sketch"), F.col("other.sketch"), least)).select(
-        F.greatest("one.name", "other.name").alias("a"), F.least("one.name", "other.name").alias("b")).distinct()
+        *_ordered("one.name", "other.name")).distinct()
 
 
 def verified(pairs: DataFrame, lines: DataFrame, size: int = SHINGLE_CHARS, least: float = SIMILARITY) -> DataFrame:
@@ -168,15 +190,14 @@ def line_groups(lines: DataFrame, size: int = SHINGLE_CHARS, least: float = SIMI
     Few comparisons join most variants of a line. Then all pairs not yet joined are compared.
     """
     shared = stored(shared_bands(lines, size), "shared-bands")
-    names = shared.select("line.name").distinct()
-    drawn = stored(sketches(lines.join(names, "name", "left_semi"), size), "line-sketches")
-    of = lambda side: drawn.select(F.col("name").alias(side), F.col("sketch").alias(f"sketch_{side}"))
-    near = near_pairs(shared).join(of("a"), "a").join(of("b"), "b")
-    near = stored(near.where(_possible(F.col("sketch_a"), F.col("sketch_b"), least)).select("a", "b"), "line-pairs")
-    groups = connected_components(verified(near, lines, size, least))
-    rest = stored(pairs_between(shared, groups, drawn, least).join(near, ["a", "b"], "left_anti"), "line-pairs")
-    links = verified(rest, lines, size, least)
-    return connected_components(links.union(groups.select("node", "component")))
+    drawn = stored(sketches(lines.join(shared.select("name").distinct(), "name", "left_semi"), size), "line-sketches")
+    compared = stored(near_pairs(shared, drawn, least), "line-pairs")
+    groups = connected_components(verified(compared, lines, size, least))
+    for pairs in (random_pairs, pairs_between):
+        rest = stored(pairs(unjoined_lines(shared, groups, drawn), least).join(compared, ["a", "b"], "left_anti"), "line-pairs")
+        groups = connected_components(verified(rest, lines, size, least).union(groups.select("node", "component")))
+        compared = compared.union(rest)
+    return groups
 
 
 def deduplicated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE_CHARS,
@@ -185,8 +206,9 @@ def deduplicated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Lines are separated by line feeds and numbered from 0. Lines in one ``component``
     are equal or linked by a Jaccard similarity of at least ``least``; of each, only the
-    one with the smallest key and number is ``kept``. Null keys come last. Blank lines are
-    layout, not content: they have no component and are all kept. A null text has no line.
+    one with the smallest key and number is ``kept``, and only once if a row of ``docs`` is
+    repeated. Null keys come last. Blank lines are layout, not content: they have no
+    component and are all kept. A null text has no line.
     """
     spark = docs.sparkSession
     lines = docs.select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
@@ -198,12 +220,14 @@ def deduplicated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
      .option("compression", "zstd").bucketBy(buckets, "name").saveAsTable(table))
     groups = line_groups(spark.table(table), size, least).withColumnRenamed("node", "name")
     placed = named.select("key", "line_no", "name").join(groups, "name", "left").select(
-        "key", "line_no", F.coalesce("component", "name").alias("component"))
+        "key", "line_no", F.coalesce("component", "name").alias("component"), F.monotonically_increasing_id().alias("row"))
     placed = stored(placed, "placed-lines")
-    place = F.struct(F.col("key").isNull().alias("last"), "key", "line_no")
-    heads = placed.where("component is not null").groupBy("component").agg(F.min(place).alias("head"))
-    return placed.join(heads, "component", "left").select(
-        F.col("key").alias(key), "line_no", "component", (F.col("head").isNull() | (F.col("head") == place)).alias("kept"))
+    # Heads are joined by row, not by component, so that a component with many lines is no hot key.
+    heads = placed.where("component is not null").groupBy("component").agg(
+        F.min(F.struct(F.col("key").isNull().alias("last"), "key", "line_no", "row")).alias("head"))
+    placed = placed.join(heads.select(F.col("head.row").alias("row"), F.lit(True).alias("heads")), "row", "left")
+    return placed.select(F.col("key").alias(key), "line_no", "component",
+                         (F.col("component").isNull() | F.col("heads").isNotNull()).alias("kept"))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
