@@ -10,6 +10,8 @@ out harmless strings. All of it is plain column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,22 @@ ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"(?i)exampl
            r"^[-_=+/]*(?:(?:[A-Z]{1,15}|[a-z]{0,15}(?:[A-Z][a-z]{2,15})*+)(?:[-_=+/]+|$))++$")
 
 
+_RUN = 256
+_SPANS = "array<struct<start:int,end:int,value:string>>"
+_NO_SPANS = f"cast(array() as {_SPANS})"
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _runs(items: Column) -> Column:
+    """``items`` in arrays of ``_RUN`` each. A fold copies what it carries at every step, so it should carry no more."""
+    return _once(items, lambda all_: F.transform(
+        F.sequence(F.lit(0), F.size(all_), F.lit(_RUN)), lambda at: F.slice(all_, at + 1, F.lit(_RUN))))
+
+
 def _located(text: Column, pattern: str, group: int = 0) -> Column:
     """Matches as an array of (start, end, value), in code points with the end exclusive."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -39,15 +57,33 @@ def _located(text: Column, pattern: str, group: int = 0) -> Column:
     sized = F.zip_with(sizes, F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), lambda s, v: F.struct(
         s["gap"].alias("gap"), s["size"].alias("size"), v.alias("value")))
 
-    def add(done: Column, m: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + m["gap"]
-        return F.concat(done, F.array(F.struct(start.alias("start"), (start + m["size"]).alias("end"),
-                                               m["value"].alias("value"))))
+    def add(state: Column, m: Column) -> Column:
+        start = state["end"] + m["gap"]
+        end = start + m["size"]
+        span = F.struct(start.alias("start"), end.alias("end"), m["value"].alias("value"))
+        return F.struct(end.alias("end"), F.concat(state["spans"], F.array(span)).alias("spans"))
+
+    def placed(runs: Column) -> Column:
+        length = lambda run: F.aggregate(run, F.lit(0), lambda n, m: n + m["gap"] + m["size"])
+        starts = F.aggregate(F.transform(runs, length), F.array(F.lit(0)), lambda ends, n: F.concat(
+            ends, F.array(F.element_at(ends, -1) + n)))
+        # There is one start more than runs: the end of the last.
+        return F.flatten(F.zip_with(runs, starts, lambda run, start: F.coalesce(F.aggregate(
+            run, F.struct(start.alias("end"), F.expr(_NO_SPANS).alias("spans")), add, lambda s: s["spans"]), F.expr(_NO_SPANS))))
+
+    return _once(_runs(sized), placed)
+
 
-    return F.aggregate(sized, F.expr(_NO_SPANS), add)
+def _apart(spans: Column, others: Column) -> Column:
+    """Those of ``spans``, which are in order, that overlap none of ``others``."""
+    overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
 
+    def free(run: Column) -> Column:
+        reach = F.struct(F.get(run, F.lit(0))["start"].alias("start"), F.try_element_at(run, F.lit(-1))["end"].alias("end"))
+        near = _once(reach, lambda r: F.filter(others, lambda o: overlap(o, r)))
+        return _once(near, lambda n: F.filter(run, lambda c: ~F.exists(n, lambda o: overlap(o, c))))
 
-_NO_SPANS = "cast(array() as array<struct<start:int,end:int,value:string>>)"
+    return F.flatten(F.transform(_runs(spans), free))
 
 
 def _only_if(condition: Column, spans: Column) -> Column:
@@ -124,8 +160,7 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     marked = lambda k: F.transform(F.col("patterned")[KINDS[k]], lambda m: F.struct(
         m["start"].alias("start"), F.lit(k).alias("kind"), m["end"].alias("end"), m["value"].alias("value")))
     docs = docs.withColumn("secrets", F.concat(*[marked(k) for k in range(3)]))
-    free = F.filter(F.col("patterned.candidates"), lambda c: ~F.exists(
-        F.col("secrets"), lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
+    free = _apart(F.col("patterned.candidates"), F.col("secrets"))
     random = F.transform(F.filter(free, lambda c: _random_looking(c["value"])), lambda c: F.struct(
         c["start"].alias("start"), F.lit(3).alias("kind"), c["end"].alias("end"), c["value"].alias("value")))
     return docs.withColumn("secrets", F.array_sort(F.concat("secrets", random))).drop("patterned")
