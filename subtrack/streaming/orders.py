@@ -22,7 +22,7 @@ from subtrack.sources.tables import SCHEMAS
 from subtrack.streaming.revisions import RevisionTable
 
 WINBACK_KEYS = ("order_id",)
-CUSTOMER_PARTS = 256
+CUSTOMER_PARTS = 64  # each is a file in every micro-batch
 _LANDED = ("order_id long, customer_id long, order_created_ts timestamp_ntz, order_created_date date, "
            "batch_id long, customer_part int")
 
@@ -33,7 +33,8 @@ def land_orders(landed: RevisionTable, batch: DataFrame, lines: DataFrame, batch
     part = F.pmod(F.xxhash64("customer_id"), F.lit(parts)).cast("int")
     landed.append_batch(
         qualified_orders(batch, lines).select("order_id", "customer_id", "order_created_ts", "order_created_date",
-                                              part.alias("customer_part")), batch_id, "customer_part")
+                                              part.alias("customer_part"))
+        .repartition(parts, "customer_part"), batch_id, "customer_part")  # one task a part, else each writes to all
     history = landed.history(_LANDED)
     touched = history.where(F.col("batch_id") == batch_id).select("customer_id", "customer_part").distinct()
     known = [r.customer_part for r in touched.select("customer_part").distinct().collect()]  # at most ``parts`` numbers

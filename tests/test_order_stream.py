@@ -39,3 +39,11 @@ def test_a_batch_reads_the_partitions_of_its_customers(spark, tmp_path):
     assert {r.order_id for r in mine.collect()} == {7, 150}
     plan = mine._jdf.queryExecution().executedPlan().toString()
     assert any("customer_part" in scan.split("]")[0] for scan in plan.split("PartitionFilters: [")[1:])
+
+
+def test_a_batch_writes_one_file_for_each_customer_part(spark, tmp_path):
+    landed, lines = RevisionTable(spark, f"{tmp_path}/landed", ("order_id",)), _lines(spark, range(400))
+    batch = _orders(spark, [(k, k, "2025-01-01") for k in range(400)]).repartition(4)
+    land_orders(landed, batch, lines, 0, parts=8)
+    files = [len(list(part.glob("*.parquet"))) for part in (tmp_path / "landed" / "batch_id=0").glob("customer_part=*")]
+    assert files == [1] * 8
