@@ -14,6 +14,9 @@ rows a run left out for being older than the watermark.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +26,23 @@ from subtrack.streaming.revisions import RevisionTable
 
 LATENESS = "14 days"
 COUNT_KEYS = ("event_occurred_date", "attribution_source_sk")
+# Every micro-batch loads and stores each partition of the state, however few rows it has.
+STATE_PARTITIONS = 24
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, most: int = STATE_PARTITIONS) -> Iterator[None]:
+    """Streams started for the first time inside keep their state in at most ``most`` partitions.
+
+    A stream takes the session's settings over when it starts, and its checkpoint keeps the number.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(int(before), most))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def touch_stream(spark: SparkSession, source_dir: str,
@@ -81,10 +101,11 @@ def daily_source_counts(spark: SparkSession, source_dir: str, table_dir: str,
     queries = []
     for name, df in (("touches", touches), ("people", people)):
         revisions = RevisionTable(spark, f"{table_dir}/{name}", COUNT_KEYS)
-        queries.append(df.writeStream.outputMode("update")
-                       .option("checkpointLocation", f"{checkpoint_dir}/{name}")
-                       .foreachBatch(revisions.append_batch)
-                       .trigger(availableNow=True).start())
+        with state_partitions(spark):
+            queries.append(df.writeStream.outputMode("update")
+                           .option("checkpointLocation", f"{checkpoint_dir}/{name}")
+                           .foreachBatch(revisions.append_batch)
+                           .trigger(availableNow=True).start())
     return queries
 
 

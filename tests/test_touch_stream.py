@@ -19,3 +19,23 @@ def test_future_dates_do_not_drop_good_rows_and_late_rows_are_counted(spark, tmp
         query.awaitTermination()
     assert sorted(r.touch_id for r in T.read_touch_table(spark, str(tmp_path / "table")).collect()) == [0, 1, 2]
     assert T.late_rows(query) == 1
+
+
+def _state_partitions(checkpoint):
+    """Numbers of partition folders of each stateful step."""
+    return {len([p for p in step.iterdir() if p.name.isdigit()]) for step in checkpoint.glob("state/[0-9]*")}
+
+
+def test_count_streams_keep_their_state_in_few_partitions(spark, tmp_path):
+    source, setting = str(tmp_path / "source"), "spark.sql.shuffle.partitions"
+    row = dict(touch_id=1, person_id=1, event_occurred_ts=ts("2024-03-01"), received_ts=ts("2024-03-01"))
+    table(spark, "touches", [row]).write.parquet(source)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "30")
+    try:
+        for query in T.daily_source_counts(spark, source, str(tmp_path / "counts"), str(tmp_path / "checkpoint")):
+            query.awaitTermination()
+        assert spark.conf.get(setting) == "30"
+    finally:
+        spark.conf.set(setting, before)
+    assert [_state_partitions(tmp_path / "checkpoint" / name) for name in ("touches", "people")] == [{24}, {24}]
