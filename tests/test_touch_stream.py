@@ -39,3 +39,16 @@ def test_count_streams_keep_their_state_in_few_partitions(spark, tmp_path):
     finally:
         spark.conf.set(setting, before)
     assert [_state_partitions(tmp_path / "checkpoint" / name) for name in ("touches", "people")] == [{24}, {24}]
+
+
+def test_the_ingest_stream_keeps_its_state_in_few_partitions(spark, tmp_path):
+    source, setting = str(tmp_path / "source"), "spark.sql.shuffle.partitions"
+    row = dict(touch_id=1, person_id=1, event_occurred_ts=ts("2024-03-01"), received_ts=ts("2024-03-01"))
+    table(spark, "touches", [row]).write.parquet(source)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "30")
+    try:
+        T.ingest_touches(spark, source, str(tmp_path / "table"), str(tmp_path / "checkpoint")).awaitTermination()
+    finally:
+        spark.conf.set(setting, before)
+    assert _state_partitions(tmp_path / "checkpoint") == {24}
