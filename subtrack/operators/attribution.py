@@ -56,7 +56,12 @@ def model_steps(modelable: DataFrame) -> DataFrame:
 
 
 def transition_matrix(modelable: DataFrame) -> DataFrame:
-    """Edge weights and probabilities per slice, from ``start`` to absorption.
+    """Edge weights and probabilities per slice, from ``start`` to absorption."""
+    return transition_probabilities(transition_weights(modelable))
+
+
+def transition_weights(modelable: DataFrame) -> DataFrame:
+    """Edge weights per slice.
 
     Each path row contributes ``converted + non_converted`` to every step
     transition, ``converted`` to its last step -> ``(conversion)`` and
@@ -74,11 +79,14 @@ def transition_matrix(modelable: DataFrame) -> DataFrame:
                 F.struct(F.element_at("_steps", -1).alias("f"), F.lit(P.NULL_STATE).alias("t"),
                          F.col("non_converted").alias("w"))))
     e = s.select(*SLICE, F.explode(edges).alias("e"))
-    agg = (e.groupBy(*SLICE, F.col("e.f").alias("from_state"), F.col("e.t").alias("to_state"))
-           .agg(F.sum("e.w").cast("long").alias("weight"))
-           .where(F.col("weight") > 0))
+    return (e.groupBy(*SLICE, F.col("e.f").alias("from_state"), F.col("e.t").alias("to_state"))
+            .agg(F.sum("e.w").cast("long").alias("weight")))
+
+
+def transition_probabilities(weights: DataFrame) -> DataFrame:
+    """The edges that occur, with their share of all that leave the same state."""
     out = Window.partitionBy(*SLICE, "from_state")
-    return agg.withColumn("probability", F.col("weight") / F.sum("weight").over(out))
+    return weights.where(F.col("weight") > 0).withColumn("probability", F.col("weight") / F.sum("weight").over(out))
 
 
 def _chain(pdf: pd.DataFrame):

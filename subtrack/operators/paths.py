@@ -219,28 +219,53 @@ def collect_open_paths(persons: DataFrame, orders: DataFrame, touches: DataFrame
     return _collect_paths(open_t, ["person_id"])
 
 
-def transition_path_counts(actions: DataFrame, flags: DataFrame, persons: DataFrame,
-                           touches: DataFrame) -> DataFrame:
-    """Touch paths before order transitions and before orders without one, as an extract for the channel models.
+def transition_journeys(actions: DataFrame, flags: DataFrame) -> DataFrame:
+    """Order transitions and orders without one, as targets of :func:`collect_order_paths` with their month.
 
     ``actions`` has a row for each transition and its time, ``flags`` the flagged placed
-    orders. A slice is a month and a transition, named by the columns of other extracts; an
-    order without a transition counts as non-converted in every slice of its month.
+    orders. An order without a transition has the empty order type.
     """
-    month = lambda ts: F.trunc(F.to_date(ts), "month").alias("order_date")
     ends = ("customer_id", "prior_order_created_ts")
     plain = flags.where(F.col("prior_order_id").isNotNull() & ~any_of(*map(F.col, TRANSITION_FLAGS)))
-    targets = (actions.select(F.col("cust_order_id").alias("order_id"), F.col("product_action").alias("mta_order_type"),
-                              *ends, F.col("action_ts").alias("order_created_ts"))
-               .unionByName(plain.select(F.col("order_id").cast("string"), F.lit("").alias("mta_order_type"), *ends,
-                                         "order_created_ts")))
-    found = (collect_order_paths(targets, persons, touches)
-             .join(targets.select("order_id", "mta_order_type", month("order_created_ts")), ["order_id", "mta_order_type"])
-             .groupBy("order_date", "mta_order_type", P.fill_missing(F.col(KEY_PATH)).alias(KEY_PATH), CHANNEL_PATH)
-             .agg(F.count(F.lit(1)).alias("n")))
-    converted = found.where("mta_order_type != ''")
-    slices = converted.select("order_date", "mta_order_type").distinct()
-    columns = ("mta_order_type", KEY_PATH, CHANNEL_PATH, "order_date", F.lit("all").alias("region"))
-    other = found.where("mta_order_type = ''").drop("mta_order_type").join(slices, "order_date")
-    return combine_path_counts(converted.select(*columns, F.col("n").alias("converted")),
-                               other.select(*columns, F.col("n").alias("non_converted")))
+    journeys = (actions.select(F.col("cust_order_id").alias("order_id"), F.col("product_action").alias("mta_order_type"),
+                               *ends, F.col("action_ts").alias("order_created_ts"))
+                .unionByName(plain.select(F.col("order_id").cast("string"), F.lit("").alias("mta_order_type"), *ends,
+                                          "order_created_ts")))
+    return journeys.withColumn("order_date", F.trunc(F.to_date("order_created_ts"), "month"))
+
+
+def transition_path_counts(actions: DataFrame, flags: DataFrame, persons: DataFrame,
+                           touches: DataFrame) -> DataFrame:
+    """Touch paths before order transitions and before orders without one, as an extract for the channel models.
+
+    A slice is a month and a transition, named by the columns of other extracts; an order
+    without a transition counts as non-converted in every slice of its month.
+    """
+    journeys = transition_journeys(actions, flags)
+    return in_every_slice(journey_path_counts(journeys, persons, touches), journeys,
+                          (KEY_PATH, CHANNEL_PATH), ("converted", "non_converted"))
+
+
+def journey_path_counts(journeys: DataFrame, persons: DataFrame, touches: DataFrame) -> DataFrame:
+    """Touch paths of :func:`transition_journeys`; those without a transition stay a slice of their own."""
+    keys = ["order_id", "mta_order_type"]
+    n = lambda counts: F.sum(F.when(counts, 1).otherwise(0))
+    return (collect_order_paths(journeys, persons, touches)
+            .join(journeys.select(*keys, "order_date"), keys)
+            .groupBy("mta_order_type", P.fill_missing(F.col(KEY_PATH)).alias(KEY_PATH), CHANNEL_PATH, "order_date",
+                     F.lit("all").alias("region"))
+            .agg(n(F.col("mta_order_type") != "").alias("converted"),
+                 n(F.col("mta_order_type") == "").alias("non_converted")))
+
+
+def in_every_slice(sums: DataFrame, journeys: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...]) -> DataFrame:
+    """Add the ``measures`` of each month's orders without a transition to every transition of that month.
+
+    Sums over paths can be shared out after the paths are counted, so that no path is read once a slice.
+    """
+    converts = F.col("mta_order_type") != ""
+    slices = journeys.where(converts).groupBy("order_date").agg(F.collect_set("mta_order_type").alias("_types"))
+    types = F.when(converts, F.array("mta_order_type")).otherwise(F.col("_types"))
+    return (sums.join(slices, "order_date", "left")
+            .select("order_date", "region", F.explode(types).alias("mta_order_type"), *keys, *measures)
+            .groupBy(*SLICE, *keys).agg(*[F.sum(m).alias(m) for m in measures]))

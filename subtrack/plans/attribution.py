@@ -221,9 +221,16 @@ def transition_channel_attribution(spark: SparkSession, tables_dir: str) -> Data
     """
     touch = TouchModel(spark, tables_dir)
     m = AttributionModel(spark, tables_dir)
-    m.combined = P.transition_path_counts(
-        touch.actions_long, touch.orders.flags, touch.persons, m.t.touches)
-    m.store_extract()
+    journeys = BatchTable(spark, new_run_root(spark, "transition_journeys")).rebuild(
+        P.transition_journeys(touch.actions_long, touch.orders.flags))
+    m.combined = P.journey_path_counts(journeys, touch.persons, m.t.touches)
+    m.cleaned = m._store("cleaned")
+    m.modelable = m._store("modelable")
+    m.matrix = A.transition_probabilities(P.in_every_slice(
+        A.transition_weights(m.modelable), journeys, ("from_state", "to_state"), ("weight",)))
+    m.heuristics = P.in_every_slice(
+        A.heuristic_credits(m.modelable), journeys, ("unified_attribution_key",), A.MEASURES[1:])
+    m.passthrough = P.passthrough_buckets(m.cleaned.where("mta_order_type != ''"))
     return m.report.drop("region").withColumnsRenamed({"order_date": "month", "mta_order_type": "product_action"})
 
 

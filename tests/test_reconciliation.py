@@ -104,6 +104,24 @@ def test_paths_before_transitions(spark):
         ("2026-02-01", "upsell_sub", "A > B", 1, 0), ("2026-02-01", "upsell_sub", "Missing from tracking", 0, 1)}
 
 
+def test_orders_without_transition_add_to_every_slice_of_their_month(spark):
+    journeys = spark.createDataFrame([(d("2026-01-01"), "a"), (d("2026-01-01"), "b"), (d("2026-01-01"), ""), (d("2026-02-01"), "")],
+                                     "order_date date, mta_order_type string")
+    sums = spark.createDataFrame([(d("2026-01-01"), "all", "a", "x", 1), (d("2026-01-01"), "all", "", "x", 2),
+                                  (d("2026-02-01"), "all", "", "x", 5)],
+                                 "order_date date, region string, mta_order_type string, state string, weight long")
+    found = P.in_every_slice(sums, journeys, ("state",), ("weight",)).collect()
+    assert {(str(r.order_date), r.mta_order_type, r.state, r.weight) for r in found} == {
+        ("2026-01-01", "a", "x", 3), ("2026-01-01", "b", "x", 2)}
+
+
+def test_paths_before_transitions_are_collected_once(spark, data_dir):
+    m = last_touch.TouchModel(spark, f"{data_dir}/sf0.01")
+    found = P.transition_path_counts(m.actions_long, m.orders.flags, m.persons, m.t.touches)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_set(struct(event_occurred_ts") == 1
+
+
 def test_lines_and_edits_are_not_shuffled_by_variant(spark, data_dir):
     m = orders.OrderModel(spark, f"{data_dir}/sf0.01")
     for frame in (m.baskets, m.labeled):
