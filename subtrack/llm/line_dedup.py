@@ -106,8 +106,10 @@ def shared_bands(lines: DataFrame, size: int = SHINGLE_CHARS) -> DataFrame:
 
 def sketches(lines: DataFrame, size: int = SHINGLE_CHARS) -> DataFrame:
     """Each of ``lines`` (name, units) as (name, sketch): its number of shingles, and bits that each of them flips."""
-    parts = lines.select("name", "units", F.explode(_starts(F.col("units"), size)).alias("at"))
-    hashed = parts.select("name", _shingle_hash(F.col("units"), F.col("at"), size).alias("hash")).distinct()
+    # An array for each line tells its shingles apart at less cost than grouping all of them by line and hash.
+    rows = F.collect_list(F.array(*[f"h{i}" for i in range(_IN_A_ROW)]))
+    hashed = _hashed(lines, size).groupBy("name").agg(F.array_distinct(F.flatten(rows)).alias("hashes")).select(
+        "name", F.explode("hashes").alias("hash"))
     word, bit = F.col("hash").bitwiseAND(F.lit(SKETCH_WORDS - 1)), F.expr("shiftleft(1L, int(shiftrightunsigned(hash, 8) & 63))")
     made = hashed.groupBy("name").agg(F.count("*").alias("n"), *[
         F.bit_xor(F.when(word == k, bit).otherwise(F.lit(0))).alias(f"w{k}") for k in range(SKETCH_WORDS)])
