@@ -53,6 +53,19 @@ _CHUNK_ROWS = 512
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
+def _summed(values: np.ndarray, order: np.ndarray, starts: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Sums of the rows ``order`` of ``values`` in groups that begin at ``starts`` and have ``times`` rows each.
+
+    Most groups have one row, which is copied, as summing costs much more for each group.
+    """
+    total = values.take(order.take(starts), axis=0)
+    several = times > 1
+    if several.any():
+        sizes = times[several]
+        total[several] = np.add.reduceat(values.take(order[np.repeat(several, times)], axis=0), np.cumsum(sizes) - sizes, axis=0)
+    return total
+
+
 @dataclass
 class LanguageModel:
     """Frequent words in order of frequency with their counts, sizes of the training texts, and the weights."""
@@ -142,12 +155,15 @@ class LanguageModel:
                     order = np.argsort(rows, axis=None, kind="stable")
                     flat = rows.ravel()[order]
                     starts = np.flatnonzero(np.append(len(flat) > 0, flat[1:] != flat[:-1]))
-                    used = flat[starts]
-                    total = np.add.reduceat(slope.take(order % len(outcome), axis=0), starts, axis=0) if len(used) else slope
+                    used, times = flat[starts], np.diff(np.append(starts, len(flat)))
+                    total = _summed(slope, order % max(len(outcome), 1), starts, times)
                     squares[used] += np.einsum("ij,ij->i", total, total)
-                    uses[used] += np.diff(np.append(starts, len(flat)))
-                    self.weights[used] = np.clip(self.weights[used] - step * total / np.sqrt(squares[used] + 1)[:, None],
-                                                 -LARGEST_WEIGHT, LARGEST_WEIGHT)
+                    uses[used] += times
+                    total *= step
+                    total /= np.sqrt(squares.take(used) + 1)[:, None]
+                    changed = self.weights.take(used, axis=0)
+                    changed -= total
+                    self.weights[used] = np.clip(changed, -LARGEST_WEIGHT, LARGEST_WEIGHT, out=changed)
 
     def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[bytes]]]:
         """Words of each text, log10(count + 1) over those in ``words``, log10 of the chance without words not in

@@ -145,6 +145,17 @@ def test_scores_of_texts(spark, monkeypatch):
     assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_changes_of_a_weight_are_summed():
+    rng = np.random.default_rng(8)
+    values = rng.random((50, 4), np.float32)
+    for times in ([1, 1, 1], [3, 1, 2, 1, 40], [5], []):
+        times = np.array(times, np.int64)
+        order, starts = rng.integers(0, 50, times.sum()), np.cumsum(times) - times
+        found = language_model._summed(values, order, starts, times)
+        want = [values[order[a:a + n]].sum(axis=0) for a, n in zip(starts, times)]
+        assert found.shape == (len(times), 4) and found == pytest.approx(np.array(want).reshape(-1, 4), rel=1e-5)
+
+
 def test_model_learns_sequences_and_its_chances_add_up(spark):
     texts = _sequences(random.Random(6), 4000)
     docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
