@@ -28,6 +28,8 @@ SKETCH_WORDS = 16
 RANDOM_MEMBERS = 8
 #: Shingles handled in one row, which spares most of the cost of a row for each.
 _IN_A_ROW = 8
+#: The same where a row only holds the hashes. With twice as many, the JVM no longer compiles the code for a row.
+_IN_AN_ARRAY = 32
 #: Odd multiplier whose multiples spread the targets of the signature over all 64-bit values.
 _SPREAD = 0x9E3779B97F4A7C15
 
@@ -39,42 +41,51 @@ def _signed(value: int) -> int:
 def units(line: Column) -> Column:
     """A line in two bytes a character, so that a shingle is found by its place alone.
 
-    Store the result before comparing it; within a fold it would be made for every shingle.
+    Store the result before comparing it; otherwise it may be made for every shingle.
     """
     return F.encode(line, "UTF-16BE")
 
 
-def _starts(line: Column, size: int) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.length(line) - 2 * size + 1, F.lit(1)), F.lit(2))
+def _hashed(lines: DataFrame, names: list[str], size: int, count: int) -> DataFrame:
+    """Hashes of all shingles of ``lines`` (names, units) as (names, h0, h1, ...), ``count`` to a row.
 
+    A last shingle may come repeatedly; a line shorter than a shingle is one shingle.
+    """
+    last = F.greatest(F.length("units") - 2 * size + 1, F.lit(1))
+    parts = lines.select(*names, "units", last.alias("last"), F.explode(
+        F.sequence(F.lit(1), last, F.lit(2 * count))).alias("at"))
+    return parts.select(*names, *[
+        F.xxhash64(F.substring(F.col("units"), F.least(F.col("at") + 2 * i, "last"), F.lit(2 * size))).alias(f"h{i}")
+        for i in range(count)])
 
-def _shingle_hash(line: Column, start: Column, size: int) -> Column:
-    return F.xxhash64(F.substring(line, start, F.lit(2 * size)))
 
+def _in_arrays(lines: DataFrame, names: list[str], size: int) -> DataFrame:
+    """Hashes of all shingles of ``lines`` (names, units) as (names, hashes), with several rows for a long line."""
+    return _hashed(lines, names, size, _IN_AN_ARRAY).select(
+        *names, F.array(*[f"h{i}" for i in range(_IN_AN_ARRAY)]).alias("hashes"))
 
-def _shingles(line: Column, size: int) -> Column:
-    return F.transform(_starts(line, size), lambda at: _shingle_hash(line, at, size))
 
+def _similarities(lines: DataFrame, names: list[str], size: int) -> DataFrame:
+    """Similarity of two lines each as (names, similarity), from ``lines`` (names, side, units) with 0 and 1 as sides."""
+    # Hashes made in plain columns and gathered cost a fraction of those made in a column lambda.
+    of = lambda side: F.flatten(F.collect_list(F.when(F.col("side") == side, F.col("hashes"))))
+    sets = _in_arrays(lines, [*names, "side"], size).groupBy(*names).agg(of(0).alias("set_a"), of(1).alias("set_b"))
+    return sets.select(*names, (F.size(F.array_intersect("set_a", "set_b"))
+                                / F.size(F.array_union("set_a", "set_b"))).alias("similarity"))
 
-def with_similarity(pairs: DataFrame, a: str, b: str, size: int = SHINGLE_CHARS) -> DataFrame:
-    """Add ``similarity``, the Jaccard similarity of the character shingles of two lines in ``units``.
 
-    Shingles are told apart by 64-bit hashes; a line shorter than a shingle is one shingle.
-    """
-    # Exploding the one pair of sets keeps the optimizer from making them again for every use.
-    sets = pairs.withColumn("sets", F.explode(F.array(F.struct(
-        _shingles(F.col(a), size).alias("a"), _shingles(F.col(b), size).alias("b")))))
-    return sets.withColumn("similarity", F.size(F.array_intersect("sets.a", "sets.b"))
-                           / F.size(F.array_union("sets.a", "sets.b"))).drop("sets")
+def _sides(pairs: DataFrame, names: list[str], a: str, b: str, called: str) -> DataFrame:
+    """Both columns ``a`` and ``b`` of ``pairs`` below each other as (names, side, called)."""
+    return pairs.select(*names, F.posexplode(F.array(a, b)).alias("side", called))
 
 
-def _hashed(lines: DataFrame, size: int) -> DataFrame:
-    """Hashes of all shingles of ``lines`` (name, units) as (name, h0, h1, ...); a last shingle may come repeatedly."""
-    last = F.greatest(F.length("units") - 2 * size + 1, F.lit(1))
-    parts = lines.select("name", "units", last.alias("last"), F.explode(
-        F.sequence(F.lit(1), last, F.lit(2 * _IN_A_ROW))).alias("at"))
-    return parts.select("name", *[_shingle_hash(F.col("units"), F.least(F.col("at") + 2 * i, "last"), size).alias(f"h{i}")
-                                  for i in range(_IN_A_ROW)])
+def with_similarity(pairs: DataFrame, a: str, b: str, size: int = SHINGLE_CHARS) -> DataFrame:
+    """The Jaccard ``similarity`` of the character shingles of two lines in ``units``, in place of the lines.
+
+    The other columns of ``pairs`` tell the pairs apart. Shingles are told apart by 64-bit hashes.
+    """
+    names = [c for c in pairs.columns if c not in (a, b)]
+    return _similarities(_sides(pairs, names, a, b, "units"), names, size)
 
 
 def signatures(lines: DataFrame, size: int = SHINGLE_CHARS) -> DataFrame:
@@ -84,7 +95,7 @@ def signatures(lines: DataFrame, size: int = SHINGLE_CHARS) -> DataFrame:
     differs from it in the lowest bits only; a set's closest element is as likely to be
     any other, which is what a random order of all shingles would give.
     """
-    least = _hashed(lines, size).groupBy("name").agg(*[
+    least = _hashed(lines, ["name"], size, _IN_A_ROW).groupBy("name").agg(*[
         F.min(F.least(*[F.col(f"h{i}").bitwiseXOR(F.lit(_signed(k * _SPREAD))) for i in range(_IN_A_ROW)])).alias(f"m{k}")
         for k in range(BANDS * BAND_ROWS)])
     return least.select("name", F.array(*[
@@ -107,12 +118,13 @@ def shared_bands(lines: DataFrame, size: int = SHINGLE_CHARS) -> DataFrame:
 def sketches(lines: DataFrame, size: int = SHINGLE_CHARS) -> DataFrame:
     """Each of ``lines`` (name, units) as (name, sketch): its number of shingles, and bits that each of them flips."""
     # An array for each line tells its shingles apart at less cost than grouping all of them by line and hash.
-    rows = F.collect_list(F.array(*[f"h{i}" for i in range(_IN_A_ROW)]))
-    hashed = _hashed(lines, size).groupBy("name").agg(F.array_distinct(F.flatten(rows)).alias("hashes")).select(
-        "name", F.explode("hashes").alias("hash"))
-    word, bit = F.col("hash").bitwiseAND(F.lit(SKETCH_WORDS - 1)), F.expr("shiftleft(1L, int(shiftrightunsigned(hash, 8) & 63))")
-    made = hashed.groupBy("name").agg(F.count("*").alias("n"), *[
-        F.bit_xor(F.when(word == k, bit).otherwise(F.lit(0))).alias(f"w{k}") for k in range(SKETCH_WORDS)])
+    hashed = _in_arrays(lines, ["name"], size).groupBy("name").agg(
+        F.array_distinct(F.flatten(F.collect_list("hashes"))).alias("hashes")).select("name", F.explode("hashes").alias("hash"))
+    bit = F.expr("shiftleft(1L, int(shiftrightunsigned(hash, 8) & 63))")
+    words = hashed.groupBy("name", F.col("hash").bitwiseAND(F.lit(SKETCH_WORDS - 1)).alias("word")).agg(
+        F.count("*").alias("n"), F.bit_xor(bit).alias("bits"))
+    made = words.groupBy("name").agg(F.sum("n").alias("n"), *[
+        F.bit_xor(F.when(F.col("word") == k, F.col("bits")).otherwise(F.lit(0))).alias(f"w{k}") for k in range(SKETCH_WORDS)])
     return made.select("name", F.struct("n", *[f"w{k}" for k in range(SKETCH_WORDS)]).alias("sketch"))
 
 
@@ -180,10 +192,9 @@ def pairs_between(lines: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
 def verified(pairs: DataFrame, lines: DataFrame, size: int = SHINGLE_CHARS, least: float = SIMILARITY) -> DataFrame:
     """Those of ``pairs`` (a, b) of ``lines`` (name, units) whose exact similarity is at least ``least``."""
-    sets = lines.join(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "name"), "name", "left_semi")
-    of = lambda side: sets.select(F.col("name").alias(side), F.col("units").alias(f"units_{side}"))
-    found = pairs.join(of("a"), "a").join(of("b"), "b")
-    return with_similarity(found, "units_a", "units_b", size).where(F.col("similarity") >= least).select("a", "b")
+    # Dealt by pair, so that a line with many partners does not leave all of their comparisons to one task.
+    found = _sides(pairs, ["a", "b"], "a", "b", "name").join(lines, "name").repartition("a", "b")
+    return _similarities(found, ["a", "b"], size).where(F.col("similarity") >= least).select("a", "b")
 
 
 def line_groups(lines: DataFrame, size: int = SHINGLE_CHARS, least: float = SIMILARITY) -> DataFrame:
